@@ -216,7 +216,8 @@ def month_ticks(ticks: DataFrame, year: int, month: int) -> DataFrame:
     return ticks.where((F.col("tick_ts") >= start) & (F.col("tick_ts") < end))
 
 
-def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows: int | None = None) -> DataFrame:
+def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows: int | None = None,
+               keep_position: bool = False) -> DataFrame:
     """Per symbol, the ``lags`` previous prices (lag 1 first) and the price ``horizon`` ticks
     ahead of every tick; ticks lacking any of them are dropped."""
     cols = ticks.select("symbol", "tick_ts", "msg_offset", "msg_partition", "topic", "price")
@@ -233,7 +234,8 @@ def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows:
     kwargs = {"chunk_rows": chunk_rows} if chunk_rows else {}
     out = chunked_window(numbered, ["symbol"], "pos", lags, horizon, shifted, **kwargs)
     complete = (F.col("pos") >= lags) & (F.col("pos") + horizon <= F.col("n") - 1)
-    return out.where(complete).select("symbol", "tick_ts", "msg_offset", "lags", "target")
+    extra = ["pos"] if keep_position else []
+    return out.where(complete).select("symbol", "tick_ts", "msg_offset", "lags", "target", *extra)
 
 
 def lag_features(spark: SparkSession, root: str, year: int = 2025, month: int = 5, lags: int = 30,
