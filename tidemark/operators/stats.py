@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import small_side
+from tidemark.session import checkpoint_root
 
 DEFAULT_BINS = 4096
 
@@ -34,11 +34,16 @@ def exact_quantiles(
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_m"))
     )
+    # The (value, multiplicity) table is read three times below; a reliable checkpoint in the
+    # shared checkpoint folder keeps the input from being recomputed for each read.
+    checkpoint_root(spark)
+    values = values.checkpoint(eager=True)
     bounds = values.groupBy(*keys).agg(
         F.sum("_m").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     span = F.col("_hi") - F.col("_lo")
-    binned = values.join(small_side(bounds), keys).withColumn(
+    # One row per group: adaptive execution broadcasts it when its measured size is small.
+    binned = values.join(bounds, keys).withColumn(
         "_bin",
         F.when(span > 0, F.least(F.lit(bins - 1), F.floor((F.col("_v") - F.col("_lo")) / span * bins)))
         .otherwise(F.lit(0))
