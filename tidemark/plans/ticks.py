@@ -46,7 +46,9 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     Adds ``symbol`` (the record key), the six tick columns and ``valid``. A record is valid when
     it yields both a time and a price; otherwise all six tick columns are null.
     """
-    j = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
+    # Parse once into its own column; later expressions read its fields instead of re-parsing.
+    parsed = records.withColumn("_j", F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS))
+    j = F.col("_j")
     dt = j.getField("dt")
     new_ts = F.when(dt.rlike(DATETIME_TEXT), F.substring(dt, 1, 19).try_cast("timestamp_ntz"))
     is_new = dt.isNotNull()
@@ -60,7 +62,7 @@ def decode_ticks(records: DataFrame) -> DataFrame:
         "low": F.when(is_new, j.getField("l")),
         "open": F.when(is_new, j.getField("o")),
     }
-    staged = records.withColumn("_t", F.struct(*[v.alias(k) for k, v in parts.items()]))
+    staged = parsed.withColumn("_t", F.struct(*[v.alias(k) for k, v in parts.items()])).drop("_j")
     valid = F.col("_t.tick_ts").isNotNull() & F.col("_t.price").isNotNull()
     return staged.select(
         *[c for c in records.columns if c not in ("msg_key",)],
@@ -173,7 +175,7 @@ def latest_price_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """The most recent valid tick of each symbol (redeliveries cannot change a maximum, so no
     de-duplication shuffle is needed)."""
     ticks = decode_ticks(_ticks(spark, root)).where(F.col("valid") & F.col("symbol").isNotNull())
-    best = F.max(F.struct("tick_ts", "msg_offset", "price", "msg_time"))
+    best = F.max_by(F.struct("tick_ts", "msg_offset", "price", "msg_time"), F.struct("tick_ts", "msg_offset"))
     return ticks.groupBy("symbol").agg(best.alias("b")).select(
         "symbol", "b.tick_ts", "b.price", "b.msg_offset", "b.msg_time"
     )
