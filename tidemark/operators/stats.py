@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root
 
 DEFAULT_BINS = 4096
 
@@ -34,10 +33,6 @@ def exact_quantiles(
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_m"))
     )
-    # The (value, multiplicity) table is read three times below; a reliable checkpoint in the
-    # shared checkpoint folder keeps the input from being recomputed for each read.
-    checkpoint_root(spark)
-    values = values.checkpoint(eager=True)
     bounds = values.groupBy(*keys).agg(
         F.sum("_m").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )

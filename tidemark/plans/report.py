@@ -15,7 +15,7 @@ from tidemark.plans.market import FactBuild, check_fact, normalize_bars
 from tidemark.operators.stats import correlation_matrix as pairwise_correlations
 from tidemark.operators.stats import describe
 from tidemark.operators.timeseries import candles
-from tidemark.session import work_dir
+from tidemark.session import materialize, work_dir
 from tidemark.sources.files import csv_snapshot, file_profile, parquet_snapshot
 from tidemark.sources.store import StarStore
 from tidemark.sources.tables import read_table, table_path
@@ -100,8 +100,11 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, deviation, min, exact quartiles and max per fact column and ticker."""
-    return column_stats(period_filter(FactBuild(spark, root).fact))
+    """Count, mean, deviation, min, exact quartiles and max per fact column and ticker.
+
+    The period's fact rows (at most one calendar per ticker) are written once and read by the
+    several aggregation branches."""
+    return column_stats(materialize(period_filter(FactBuild(spark, root).fact), "report-period"))
 
 
 def load_runs(spark: SparkSession, root: str, store_root: str, run_dates: list[dt.date]) -> StarStore:
@@ -169,7 +172,7 @@ def technical_report(spark: SparkSession, root: str) -> DataFrame:
     base = star_join(store).join(store.table("fact").select("ticker_symbol", "date_id", "volume", "change_abs"),
                                  ["ticker_symbol", "date_id"])
     averaged = period_filter(with_moving_averages(base))
-    period = period_filter(base)
+    period = materialize(period_filter(base), "report-period")
     parts = [
         averaged.select(F.lit("moving_average").alias("section"), "ticker_symbol", F.col("date_id").cast("string").alias("item"),
                         F.lit("ma_7").alias("metric"), F.col("ma_7").alias("value")),

@@ -46,8 +46,10 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     Adds ``symbol`` (the record key), the six tick columns and ``valid``. A record is valid when
     it yields both a time and a price; otherwise all six tick columns are null.
     """
-    # Parse once into its own column; later expressions read its fields instead of re-parsing.
-    parsed = records.withColumn("_j", F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS))
+    # Parse once, inside a generator: filters on the decoded columns are pushed down only as far
+    # as the generator, so they read its output instead of parsing the payload again.
+    payload = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
+    parsed = records.select("*", F.explode(F.array(payload)).alias("_j"))
     j = F.col("_j")
     dt = j.getField("dt")
     new_ts = F.when(dt.rlike(DATETIME_TEXT), F.substring(dt, 1, 19).try_cast("timestamp_ntz"))
@@ -72,9 +74,16 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     ).drop("_t")
 
 
+def distinct_records(raw: DataFrame) -> DataFrame:
+    """Collapse redelivered records. A redelivery repeats the whole row, so a hash-based
+    ``distinct`` over all columns equals de-duplication by (topic, partition, offset) and needs
+    no sort of the string payloads."""
+    return raw.distinct()
+
+
 def parse_records(raw: DataFrame) -> DataFrame:
     """One typed row per distinct record (redeliveries collapse)."""
-    return decode_ticks(raw.dropDuplicates(RECORD_KEY))
+    return decode_ticks(distinct_records(raw))
 
 
 def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
@@ -121,7 +130,7 @@ def parse_tick_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The raw records that do not decode to a valid tick, with a reason label."""
-    raw = _ticks(spark, root).dropDuplicates(RECORD_KEY)
+    raw = distinct_records(_ticks(spark, root))
     decoded = decode_ticks(raw.withColumn("_raw_key", F.col("msg_key")))
     bad = decoded.where(~F.col("valid"))
     j = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
