@@ -20,7 +20,7 @@ from tidemark.functions.text import contains_any, first_non_empty, html_escape,
 from tidemark.functions.time import utc_wall_clock
 from tidemark.operators.joins import latest_per_key, merge_upsert
 from tidemark.session import ship_package, work_dir
-from tidemark.sources.files import json_landing
+from tidemark.sources.files import JSON_TIMESTAMP, json_landing
 from tidemark.sources.tables import read_table
 
 TERMS = ["bullion", "central bank", "spot metal"]
@@ -240,7 +240,10 @@ def read_landed(spark: SparkSession, landing_root: str) -> tuple[DataFrame, Data
             T.StructField("day", T.IntegerType()),
         ]
     )
-    raw = spark.read.schema(schema).option("mode", "PERMISSIVE").json(landing_root).persist()
+    raw = (
+        spark.read.schema(schema).option("mode", "PERMISSIVE").option("timestampFormat", JSON_TIMESTAMP)
+        .json(landing_root).persist()
+    )
     corrupt = raw.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record", "year", "month", "day")
     good = with_text(raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record"))
     return good, corrupt

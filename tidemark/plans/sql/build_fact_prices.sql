@@ -1,13 +1,14 @@
--- The 4-hour fact for run date 2025-05-20: bars, index IDX500 and rate PR-NA on a 186-slot grid.
+-- The 4-hour fact for a run date: bars, index IDX500 and rate PR-NA on a 186-slot grid.
+-- params: as_of=2025-05-20
 WITH bars AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY ticker_symbol, slot_ts ORDER BY run_date DESC NULLS LAST,
             ingested_at DESC NULLS LAST, close_price DESC NULLS LAST, open_price DESC NULLS LAST, volume DESC NULLS LAST) AS rn
         FROM @normalize_asset_bars AS n
-        WHERE slot_ts IS NOT NULL AND run_date <= DATE '2025-05-20'
-    ) WHERE rn = 1 AND slot_ts BETWEEN TIMESTAMP '2025-04-20 00:00:00' AND TIMESTAMP '2025-05-20 20:00:00'
+        WHERE slot_ts IS NOT NULL AND run_date <= DATE '$as_of$'
+    ) WHERE rn = 1 AND slot_ts BETWEEN (DATE '$as_of$' - INTERVAL 30 DAY)::TIMESTAMP AND (DATE '$as_of$' + INTERVAL 20 HOUR)::TIMESTAMP
 ), market AS (
-    SELECT * FROM @market_grid AS mg
+    SELECT * FROM @market_grid[as_of=$as_of$] AS mg
 ), grid AS (
     SELECT pos, date_id FROM market
 ), spine AS (

@@ -1,12 +1,13 @@
--- The 186-slot calendar for 2025-05-20 with the filled IDX500 index and the carried PR-NA rate.
+-- The 186-slot calendar ending on the run date with the filled IDX500 index and the carried PR-NA rate.
+-- params: as_of=2025-05-20
 WITH grid AS (
     SELECT g.generate_series AS date_id, row_number() OVER (ORDER BY g.generate_series) - 1 AS pos
-    FROM generate_series(TIMESTAMP '2025-04-20 00:00:00', TIMESTAMP '2025-05-20 20:00:00', INTERVAL 4 HOUR) AS g
+    FROM generate_series((DATE '$as_of$' - INTERVAL 30 DAY)::TIMESTAMP, (DATE '$as_of$' + INTERVAL 20 HOUR)::TIMESTAMP, INTERVAL 4 HOUR) AS g
 ), idx AS (
     SELECT slot_ts AS date_id, index_price, index_volume::DOUBLE AS index_volume
     FROM @resample_index_4h AS r WHERE index_symbol = 'IDX500'
 ), rate AS (
-    SELECT month_start, rate FROM @select_rate_snapshot AS s WHERE rate_code = 'PR-NA'
+    SELECT month_start, rate FROM @select_rate_snapshot[as_of=$as_of$] AS s WHERE rate_code = 'PR-NA'
 ), m0 AS (
     SELECT grid.pos, grid.date_id, idx.index_price, idx.index_volume, rate.rate
     FROM grid LEFT JOIN idx USING (date_id) LEFT JOIN rate ON date_trunc('month', grid.date_id) = rate.month_start

@@ -33,11 +33,16 @@ def parquet_snapshot(df: DataFrame, root: str, run_date: dt.date) -> str:
     return path
 
 
+# Timestamps in landed JSON keep microseconds and the UTC offset.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def json_landing(df: DataFrame, root: str, partitions: list[str]) -> None:
     """Write JSON Lines partitioned by ``partitions``, replacing only the partitions present."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("timestampFormat", JSON_TIMESTAMP)
         .partitionBy(*partitions)
         .json(root)
     )
