@@ -189,3 +189,24 @@ def test_plans_keep_python_out_of_tick_windows_and_prune_partitions(spark, sf001
     month = lake.read_lake(spark, f"{base}/lake").where((F.col("year") == 2025) & (F.col("month") == 5))
     scan = month._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "year" in scan
+
+
+def test_trend_models_report_held_out_accuracy_and_score_the_latest_sequence(spark, sf001):
+    from tidemark.plans import trend
+
+    pipe = trend.TrendPipeline(spark, sf001)
+    fits = {r.symbol: r for r in trend.fit_classifiers(pipe.split, pipe.weights).collect()}
+    split = pipe.split.groupBy("symbol").pivot("split", ["train", "validation", "test"]).count().collect()
+    for r in split:
+        if not r.train:
+            assert r.symbol not in fits
+            continue
+        f = fits[r.symbol]
+        assert (f.train_rows, f.validation_rows, f.test_rows) == (r.train or 0, r.validation or 0, r.test or 0)
+        assert (f.accuracy is None) == (f.test_rows == 0)
+        assert f.accuracy is None or 0.0 <= f.accuracy <= 1.0
+    scored = trend.score_next(trend.last_sequences(pipe.scaled), trend.fit_classifiers(pipe.split, pipe.weights),
+                              dt.date(2025, 6, 30)).collect()
+    assert scored and all(0.0 <= r.trend_probability <= 1.0 for r in scored)
+    assert all(r.prediction_date == dt.date(2025, 7, 1) for r in scored)
+    assert all(r.predicted_trend == ("up" if r.trend_probability >= 0.5 else "down") for r in scored)
