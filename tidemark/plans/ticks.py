@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import epoch_millis, floor_hours, utc_wall_clock
 from tidemark.operators.series import chunked_window, sequence_index, trailing_mean
 from tidemark.operators.stats import describe
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, spread
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 TICK_COLUMNS = ["tick_ts", "price", "close", "high", "low", "open"]
@@ -74,16 +74,19 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     ).drop("_t")
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """Collapse redelivered records. A redelivery repeats the whole row, so a hash-based
-    ``distinct`` over all columns equals de-duplication by (topic, partition, offset) and needs
-    no sort of the string payloads."""
-    return raw.distinct()
+def distinct_records(decoded: DataFrame) -> DataFrame:
+    """Collapse redelivered records. A redelivery repeats the whole row, so after decoding on the
+    map side a hash ``distinct`` over the typed columns equals de-duplication by (topic,
+    partition, offset), and the shuffle carries typed columns instead of the JSON payloads."""
+    return decoded.distinct()
+
+
+PARSED_COLUMNS = ["topic", "msg_partition", "msg_offset", "symbol", "msg_time", *TICK_COLUMNS, "valid"]
 
 
 def parse_records(raw: DataFrame) -> DataFrame:
     """One typed row per distinct record (redeliveries collapse)."""
-    return decode_ticks(distinct_records(raw))
+    return distinct_records(decode_ticks(raw).select(*PARSED_COLUMNS))
 
 
 def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
@@ -100,13 +103,14 @@ def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
 
 
 def _ticks(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    return read_table(spark, root, "tick_messages", columns)
+    return spread(read_table(spark, root, "tick_messages", columns))
 
 
 def valid_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Valid ticks with a symbol, one per distinct record."""
-    parsed = parse_records(_ticks(spark, root))
-    return parsed.where(F.col("valid") & F.col("symbol").isNotNull())
+    """Valid ticks with a symbol, one per distinct record (filtered before the de-duplication
+    shuffle)."""
+    decoded = decode_ticks(_ticks(spark, root)).where(F.col("valid") & F.col("symbol").isNotNull())
+    return distinct_records(decoded.select(*PARSED_COLUMNS))
 
 
 def tick_order_buckets() -> list[Column]:
@@ -123,16 +127,14 @@ TICK_ORDER = ["tick_ts", "msg_offset", "msg_partition", "topic"]
 
 def parse_tick_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decode every distinct tick record into typed columns with a validity flag."""
-    return parse_records(_ticks(spark, root)).select(
-        "topic", "msg_partition", "msg_offset", "symbol", "msg_time", *TICK_COLUMNS, "valid"
-    )
+    return parse_records(_ticks(spark, root))
 
 
 def quarantine_bad_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The raw records that do not decode to a valid tick, with a reason label."""
-    raw = distinct_records(_ticks(spark, root))
-    decoded = decode_ticks(raw.withColumn("_raw_key", F.col("msg_key")))
-    bad = decoded.where(~F.col("valid"))
+    decoded = decode_ticks(_ticks(spark, root).withColumn("_raw_key", F.col("msg_key")))
+    bad = decoded.where(~F.col("valid")).select("topic", "msg_partition", "msg_offset", "_raw_key", "msg_time", "value")
+    bad = distinct_records(bad)
     j = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
     probe_ts = F.coalesce(
         F.when(j.getField("dt").rlike(DATETIME_TEXT), F.lit(1)), F.when(j.getField("ms").isNotNull(), F.lit(1))
