@@ -49,7 +49,9 @@ def test_news_consumer_restart_adds_nothing(spark, sf001):
             available_now=True)
         q.awaitTermination()
     assert_same(store.current().select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
-    assert len(store.committed()) == 1
+    assert store.committed() == [0]
+    snapshot = store.compact(f"{base}/snapshot")
+    assert_same(snapshot.select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
 
 
 def test_tick_lake_restart_has_no_duplicates_or_loss(spark, sf001):
@@ -210,3 +212,38 @@ def test_trend_models_report_held_out_accuracy_and_score_the_latest_sequence(spa
     assert scored and all(0.0 <= r.trend_probability <= 1.0 for r in scored)
     assert all(r.prediction_date == dt.date(2025, 7, 1) for r in scored)
     assert all(r.predicted_trend == ("up" if r.trend_probability >= 0.5 else "down") for r in scored)
+
+
+def _split_files(spark, source_root, table, parts):
+    """Write a table as ``parts`` files in offset order; return their paths in that order."""
+    import glob
+
+    out = tempfile.mkdtemp(prefix=f"{table}-parts-")
+    read_table(spark, source_root, table).repartitionByRange(parts, "msg_offset").write.mode("overwrite").parquet(out)
+    return sorted(glob.glob(f"{out}/part-*.parquet"))
+
+
+def test_streams_resume_after_a_stop_without_duplicates_or_gaps(spark, sf001):
+    import shutil
+
+    for table, sql in (("tick_messages", "stream_ticks_to_lake"), ("news_messages", "stream_news_messages")):
+        files = _split_files(spark, sf001, table, 4)
+        inbox = tempfile.mkdtemp(prefix=f"{table}-inbox-")
+        base = tempfile.mkdtemp(prefix=f"{table}-run-")
+        for stop_after in (2, 4):
+            for f in files[:stop_after]:
+                target = os.path.join(inbox, os.path.basename(f))
+                if not os.path.exists(target):
+                    shutil.copy(f, target)
+            if table == "tick_messages":
+                records = lake.topic_stream(spark, inbox, {"maxFilesPerTrigger": "1"})
+                for q in lake.start_lake_stream(records, f"{base}/lake", f"{base}/cp", available_now=True):
+                    q.awaitTermination()
+                result = lake.read_lake(spark, f"{base}/lake")
+            else:
+                records = lake.file_stream(spark, inbox, "news_messages", {"maxFilesPerTrigger": "1"})
+                q, store = news_stream.start_news_consumer(spark, records, f"{base}/store", f"{base}/q", f"{base}/cp",
+                                                           available_now=True)
+                q.awaitTermination()
+                result = store.current().select(*news_stream.STORE_COLUMNS)
+        assert_same(result, duck(sf001), reference_sql(sql))

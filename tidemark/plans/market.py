@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import calendar_parts, floor_hours, month_start, wall_clock
-from tidemark.operators.joins import latest_per_key
 from tidemark.operators.timeseries import calendar_spine, change_from_first, forward_fill, interpolate_linear
 from tidemark.sources.tables import read_table
 
@@ -56,19 +55,22 @@ def normalize_bars(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_bars(typed: DataFrame) -> DataFrame:
-    """One current bar per ticker and slot: greatest run_date, then ingestion time, then values."""
+    """One current bar per ticker and slot: greatest run_date, then ingestion time, then values.
+
+    One grouped aggregation: the winner is the maximum of an ordered struct (nulls lowest) and
+    ``versions`` counts distinct (run_date, close_price) pairs, so a hot key is combined
+    map-side and never sorted in one task.
+    """
     slotted = typed.where(F.col("slot_ts").isNotNull())
-    best = latest_per_key(
-        slotted,
-        ["ticker_symbol", "slot_ts"],
-        ["run_date", "ingested_at", "close_price", "open_price", "volume"],
-        ["open_price", "close_price", "volume", "run_date"],
-    )
-    versions = slotted.groupBy("ticker_symbol", "slot_ts").agg(
-        F.count_distinct(F.struct("run_date", "close_price")).alias("versions")
+    order = ["run_date", "ingested_at", "close_price", "open_price", "volume"]
+    best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], "open_price", "close_price",
+                          "volume", "run_date"))
+    agg = slotted.groupBy("ticker_symbol", "slot_ts").agg(
+        best.alias("_b"), F.count_distinct(F.struct("run_date", "close_price")).alias("versions")
     )
-    return best.join(versions, ["ticker_symbol", "slot_ts"]).select(
-        "ticker_symbol", "slot_ts", "open_price", F.col("close_price").alias("price"), "volume", "run_date", "versions"
+    return agg.select(
+        "ticker_symbol", "slot_ts", F.col("_b.open_price").alias("open_price"), F.col("_b.close_price").alias("price"),
+        F.col("_b.volume").alias("volume"), F.col("_b.run_date").alias("run_date"), "versions",
     )
 
 

@@ -1,9 +1,9 @@
 """The news topic consumer: parse envelopes, quarantine bad ones and keep the latest version of
 each article by (published_at, title) in a versioned store.
 
-Each micro-batch is merged in ``foreachBatch``: the store version written for a batch is named
-after the batch id and committed last, so a batch replayed after a restart finds its commit and
-is skipped, and a batch that died before committing is simply written again.
+Each micro-batch is handled in ``foreachBatch``: its bad records go to a quarantine folder and its
+envelopes to a per-batch folder of the store, both named after the batch id, so a batch replayed
+after a restart rewrites the same files. The store resolves the latest version per key on read.
 """
 
 from __future__ import annotations
@@ -52,29 +52,42 @@ def parse_envelopes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class ArticleVersions:
+    """The article store as a log of per-batch rows, resolved on read.
+
+    A micro-batch writes only its own rows (the latest per key within the batch) to
+    ``log/batch=<id>``, replacing that folder, so replaying a batch after a restart rewrites the
+    same rows and a write that died leaves nothing visible. Reading takes the row with the
+    greatest offset per key over the log, an aggregation combined map-side. ``compact`` folds the
+    log into a snapshot so reads stay short.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def committed(self) -> list[int]:
+    def _log(self) -> DataFrame | None:
         try:
-            return [r[0] for r in self.spark.read.parquet(f"{self.root}/_commits").select("batch").collect()]
+            return self.spark.read.parquet(f"{self.root}/log")
         except Exception:
-            return []
+            return None
+
+    def committed(self) -> list[int]:
+        log = self._log()
+        return [] if log is None else [r[0] for r in log.select("batch").distinct().collect()]
 
     def current(self) -> DataFrame | None:
-        batches = self.committed()
-        if not batches:
+        log = self._log()
+        if log is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/articles/batch={max(batches)}")
+        return latest_per_key(log.drop("batch"), KEY, ["msg_offset"], [c for c in STORE_COLUMNS if c not in KEY])
 
     def merge_batch(self, envelopes: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
-            return
-        current = self.current()
-        both = envelopes if current is None else current.unionByName(envelopes)
-        merged = latest_per_key(both, KEY, ["msg_offset"], [c for c in STORE_COLUMNS if c not in KEY])
-        merged.write.mode("overwrite").parquet(f"{self.root}/articles/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(f"{self.root}/_commits")
+        latest = latest_per_key(envelopes, KEY, ["msg_offset"], [c for c in STORE_COLUMNS if c not in KEY])
+        latest.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
+
+    def compact(self, snapshot_root: str) -> DataFrame:
+        """Write the resolved store to ``snapshot_root`` and return it."""
+        self.current().write.mode("overwrite").parquet(snapshot_root)
+        return self.spark.read.parquet(snapshot_root)
 
 
 def start_news_consumer(spark: SparkSession, messages: DataFrame, store_root: str, quarantine_root: str,
