@@ -247,3 +247,12 @@ def test_streams_resume_after_a_stop_without_duplicates_or_gaps(spark, sf001):
                 q.awaitTermination()
                 result = store.current().select(*news_stream.STORE_COLUMNS)
         assert_same(result, duck(sf001), reference_sql(sql))
+
+
+def test_rerunning_the_news_job_changes_nothing(spark, sf001):
+    base = tempfile.mkdtemp(prefix="news-job-")
+    first = rows(news.run_news_job(spark, sf001, base).table())
+    store = news.run_news_job(spark, sf001, base)
+    assert store.version() == 2
+    assert rows(store.table()) == first
+    assert rows(store.compact(f"{base}/snapshot")) == first

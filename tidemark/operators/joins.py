@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasting and keyed merges."""
+"""Keyed merges and latest-row selection."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a side may hold to be broadcast without a size check at run time.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is checked to be small.
-
-    The count runs as its own small job on an aggregated table. Beyond the limit the side is
-    returned unchanged and the planner (with adaptive execution and skew-join splitting)
-    chooses the join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (nulls lowest).
 

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import contains_any, first_non_empty, html_escape, squash_whitespace
 from tidemark.functions.time import utc_wall_clock
-from tidemark.operators.joins import latest_per_key, merge_upsert
-from tidemark.session import ship_package, work_dir
+from tidemark.operators.joins import latest_per_key
+from tidemark.session import materialize, ship_package, work_dir
 from tidemark.sources.files import JSON_TIMESTAMP, json_landing
 from tidemark.sources.tables import read_table
 
@@ -183,36 +183,48 @@ def published_ts(text: Column | str) -> Column:
     return F.nullif(clean, F.lit("")).try_cast("timestamp_ntz")
 
 
-def store_rows(enriched: DataFrame) -> DataFrame:
-    """Last write per (published_at, title), writes ordered by fetch time, response and position."""
-    keyed = enriched.withColumn("published_at", published_ts("published_at"))
-    keep = ["description", "content", "source", "url", "impact", "error_class"]
-    return latest_per_key(keyed, STORE_KEY, ["fetched_at", "response_id", "position"], keep)
-
-
 class ArticleStore:
-    """The keyed article store: versions of one Parquet table, each version the full store."""
+    """The keyed article store as a log of runs, resolved on read.
+
+    Each run writes only its own rows (the last write per key within the run) to
+    ``log/run=<n>``; reading takes, per (published_at, title), the row of the latest run and,
+    within it, the latest (fetched_at, response_id, position). Writes stay proportional to a
+    run, and the read is an aggregation combined map-side. ``compact`` folds the log into a
+    snapshot.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def version(self) -> int | None:
+    def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("version")).first()[0]
+            return self.spark.read.parquet(f"{self.root}/log")
         except Exception:
             return None
 
+    def version(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("run")).first()[0]
+
     def table(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/articles/version={v}")
+        log = self._log()
+        if log is None:
+            return None
+        keep = ["description", "content", "source", "url", "impact", "error_class"]
+        return latest_per_key(log, STORE_KEY, ["run", "fetched_at", "response_id", "position"], keep)
+
+    def upsert(self, enriched: DataFrame) -> int:
+        """Append one run of enriched articles (raw published_at text) to the log."""
+        run = (self.version() or 0) + 1
+        keyed = enriched.withColumn("published_at", published_ts("published_at"))
+        keep = ["description", "content", "source", "url", "impact", "error_class", "fetched_at", "response_id", "position"]
+        latest = latest_per_key(keyed, STORE_KEY, ["fetched_at", "response_id", "position"], keep)
+        latest.write.mode("overwrite").parquet(f"{self.root}/log/run={run}")
+        return run
 
-    def upsert(self, rows: DataFrame) -> int:
-        current = self.table()
-        merged = rows if current is None else merge_upsert(current, rows, STORE_KEY)
-        new = (self.version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/articles/version={new}")
-        self.spark.createDataFrame([(new,)], "version int").write.mode("append").parquet(f"{self.root}/_commits")
-        return new
+    def compact(self, snapshot_root: str) -> DataFrame:
+        self.table().write.mode("overwrite").parquet(snapshot_root)
+        return self.spark.read.parquet(snapshot_root)
 
 
 def landing_rows(flat: DataFrame) -> DataFrame:
@@ -240,9 +252,11 @@ def read_landed(spark: SparkSession, landing_root: str) -> tuple[DataFrame, Data
             T.StructField("day", T.IntegerType()),
         ]
     )
-    raw = (
+    # Written once: the corrupt-record column may only be queried on a materialized parse.
+    raw = materialize(
         spark.read.schema(schema).option("mode", "PERMISSIVE").option("timestampFormat", JSON_TIMESTAMP)
-        .json(landing_root).persist()
+        .json(landing_root),
+        "landed-articles",
     )
     corrupt = raw.where(F.col("_corrupt_record").isNotNull()).select("_corrupt_record", "year", "month", "day")
     good = with_text(raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record"))
@@ -350,7 +364,7 @@ def run_news_job(spark: SparkSession, root: str, lake_root: str, client_factory=
         raise ValueError("no valid article landed")
     enriched = enrich(landed, read_table(spark, root, "model_replies"), client_factory, calls_per_second)
     store = ArticleStore(spark, f"{lake_root}/store")
-    store.upsert(store_rows(enriched))
+    store.upsert(enriched)
     return store
 
 
@@ -396,6 +410,6 @@ def news_source_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_news_messages(spark: SparkSession, root: str) -> DataFrame:
     """Publish one envelope per distinct article to a text sink and return the messages."""
-    messages = envelopes(_flat(spark, root)).persist()
+    messages = materialize(envelopes(_flat(spark, root)), "news-envelopes")
     publish(messages, "text", {}, work_dir(spark, "news-topic"))
     return messages

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.plans.market import FactBuild, check_fact, normalize_bars
+from tidemark.plans.market import FactBuild, check_fact, dim_date, dim_market, normalize_bars
 from tidemark.operators.stats import correlation_matrix as pairwise_correlations
 from tidemark.operators.stats import describe
 from tidemark.operators.timeseries import candles
@@ -112,9 +112,8 @@ def load_runs(spark: SparkSession, root: str, store_root: str, run_dates: list[d
     store = StarStore(spark, store_root)
     for run_date in run_dates:
         build = FactBuild(spark, root, run_date)
-        fact = check_fact(build.fact).persist()
-        store.upsert(fact, build.dim_date(), build.dim_market())
-        fact.unpersist()
+        fact = materialize(check_fact(build.fact), "fact-run")
+        store.upsert(fact, dim_date(fact), dim_market(fact, build.grid))
     return store
 
 
@@ -146,14 +145,13 @@ def etl_run(spark: SparkSession, root: str, lake_root: str, as_of: dt.date) -> S
     typed = normalize_bars(read_table(spark, root, "bar_snapshots").where(F.col("run_date") == F.lit(as_of)))
     csv_snapshot(typed, f"{lake_root}/raw/asset_bars")
     build = FactBuild(spark, root, as_of)
-    fact = check_fact(build.fact).persist()
-    dim_date_df, dim_market_df = build.dim_date(), build.dim_market()
+    fact = materialize(check_fact(build.fact), "fact-run")
+    dim_date_df, dim_market_df = dim_date(fact), dim_market(fact, build.grid)
     parquet_snapshot(fact, f"{lake_root}/processed/fact", as_of)
     parquet_snapshot(dim_date_df, f"{lake_root}/processed/dim_date", as_of)
     parquet_snapshot(dim_market_df, f"{lake_root}/processed/dim_market", as_of)
     store = StarStore(spark, f"{lake_root}/star")
     store.upsert(fact, dim_date_df, dim_market_df)
-    fact.unpersist()
     return store
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import month_shift, month_start
 from tidemark.operators.models import fit_logistic, predict_logistic
 from tidemark.plans.history import daily_history
-from tidemark.session import ship_package, work_dir
+from tidemark.session import materialize, ship_package, work_dir
 from tidemark.sources.tables import read_table
 
 FEATURES = ["open_price", "close_price", "volume", "close_price_ma3", "volume_ma3", "close_price_volatility"]
@@ -246,9 +246,8 @@ def train_models(spark: SparkSession, root: str, model_root: str, runs_path: str
     """Fit, save each model with its scaling bounds under a timestamped folder, and append a run
     row per symbol. Fails when no symbol has a training sequence."""
     pipe = TrendPipeline(spark, root)
-    fits = fit_classifiers(pipe.split, pipe.weights).persist()
+    fits = materialize(fit_classifiers(pipe.split, pipe.weights), "trend-fits")
     if fits.limit(1).count() == 0:
-        fits.unpersist()
         raise ValueError("no symbol has a training sequence")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     fits.join(pipe.bounds, "symbol").write.mode("overwrite").parquet(f"{model_root.rstrip('/')}/trend/{stamp}")
