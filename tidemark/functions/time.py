@@ -78,3 +78,14 @@ def epoch_millis(ms: Column | str) -> Column:
 def month_shift(d: Column | str, months: int) -> Column:
     """First day of the month ``months`` after the month of ``d``."""
     return F.add_months(F.trunc(_col(d).cast("date"), "MM"), months)
+
+
+def partition_parts(text: Column | str) -> dict[str, Column]:
+    """Year, month and day read from characters 1-4, 6-7 and 9-10 of date text, as integers
+    (null when a part is not a number)."""
+    t = _col(text)
+    return {
+        "year": F.substring(t, 1, 4).try_cast("int"),
+        "month": F.substring(t, 6, 2).try_cast("int"),
+        "day": F.substring(t, 9, 2).try_cast("int"),
+    }

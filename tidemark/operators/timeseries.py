@@ -84,3 +84,15 @@ def candles(df: DataFrame, keys: Sequence[str], order: str, price: str, rows: in
             "close": F.col(price),
         }
     )
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a null in ``subset`` (or in any column)."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
+def order_by_time(df: DataFrame, ts: str, tiebreak: Sequence[str] = (), limit: int | None = None) -> DataFrame:
+    """Rows in ascending time order (ties by ``tiebreak``); with ``limit``, only the first rows,
+    taken as a distributed top-k."""
+    ordered = df.orderBy(ts, *tiebreak)
+    return ordered.limit(limit) if limit is not None else ordered

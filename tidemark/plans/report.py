@@ -28,11 +28,11 @@ RUN_DATES = [dt.date(2025, 5, 20), dt.date(2025, 6, 10)]
 
 
 def period_filter(df: DataFrame, year: int = PERIOD_YEAR, start: dt.datetime = PERIOD_START,
-                  end: dt.datetime = PERIOD_END) -> DataFrame:
-    """Rows of ``year`` with ``start <= date_id <= end`` (the end day keeps only its midnight slot)."""
-    return df.where(
-        (F.year("date_id") == year) & (F.col("date_id") >= F.lit(start)) & (F.col("date_id") <= F.lit(end))
-    )
+                  end: dt.datetime = PERIOD_END, whole_end_day: bool = False) -> DataFrame:
+    """Rows of ``year`` with ``start <= date_id <= end``. By default the end day keeps only its
+    midnight slot; ``whole_end_day`` keeps all of its slots."""
+    upper = F.col("date_id") < F.lit(end + dt.timedelta(days=1)) if whole_end_day else F.col("date_id") <= F.lit(end)
+    return df.where((F.year("date_id") == year) & (F.col("date_id") >= F.lit(start)) & upper)
 
 
 def with_moving_averages(fact: DataFrame) -> DataFrame:

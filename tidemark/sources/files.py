@@ -73,3 +73,44 @@ def file_profile(spark: SparkSession, path: str, fmt: str, schema: T.StructType
             F.lit(len(data_columns)).alias("columns"),
         )
     )
+
+
+def json_scan(spark: SparkSession, path: str, schema: T.StructType | str, multi_line: bool = False) -> DataFrame:
+    """Read JSON with a declared schema; malformed records land in ``_corrupt_record``.
+
+    JSON Lines by default; ``multi_line`` reads files that each hold one document, such as an
+    indented array.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("multiLine", multi_line)
+        .option("timestampFormat", JSON_TIMESTAMP)
+        .json(path)
+    )
+
+
+def json_to_parquet(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> DataFrame:
+    """Convert JSON to Parquet with an inferred schema, replacing ``target``."""
+    df = spark.read.option("multiLine", multi_line).json(source)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def table_scan(spark: SparkSession, table: str, columns: list[str], jdbc: dict[str, str] | None = None) -> DataFrame:
+    """Chosen columns of a catalog table, or of a database table over JDBC when ``jdbc`` holds
+    the connection options (url, user, password, and partitionColumn/lowerBound/upperBound/
+    numPartitions for a parallel read)."""
+    if jdbc is None:
+        return spark.table(table).select(*columns)
+    return spark.read.format("jdbc").options(dbtable=table, **jdbc).load().select(*columns)
+
+
+def table_append(df: DataFrame, table: str, batch_rows: int = 50_000, jdbc: dict[str, str] | None = None) -> None:
+    """Append to a catalog table (created when absent) or, with ``jdbc`` options, to a database
+    table in batches of ``batch_rows``; no key check is made."""
+    if jdbc is None:
+        df.write.mode("append").option("maxRecordsPerFile", batch_rows).saveAsTable(table)
+    else:
+        df.write.format("jdbc").mode("append").options(dbtable=table, batchsize=str(batch_rows), **jdbc).save()
