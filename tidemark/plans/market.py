@@ -219,3 +219,23 @@ def build_dim_date(spark: SparkSession, root: str, as_of: dt.date | str = DEFAUL
 def build_dim_market(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The market dimension of one fact build."""
     return FactBuild(spark, root, as_of).dim_market()
+
+
+def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: slots whose close was revised between snapshots, and the largest revision.
+
+    A slot is revised when its snapshots carry more than one distinct non-null close; the
+    revision is the spread between its highest and lowest close.
+    """
+    typed = normalize_bars(read_table(spark, root, "bar_snapshots")).where(F.col("slot_ts").isNotNull())
+    per_slot = typed.groupBy("ticker_symbol", "slot_ts").agg(
+        F.count_distinct("close_price").alias("_closes"),
+        (F.max("close_price") - F.min("close_price")).alias("_spread"),
+        F.count_distinct("run_date").alias("_snapshots"),
+    )
+    return per_slot.groupBy("ticker_symbol").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count_if(F.col("_snapshots") > 1).alias("slots_in_several_snapshots"),
+        F.count_if(F.col("_closes") > 1).alias("revised_slots"),
+        F.max(F.when(F.col("_closes") > 1, F.col("_spread"))).alias("max_revision"),
+    )

@@ -255,3 +255,23 @@ def lag_features(spark: SparkSession, root: str, year: int = 2025, month: int =
                  horizon: int = 30) -> DataFrame:
     """Thirty lagged prices and the price thirty ticks ahead, per symbol, for one month."""
     return lag_matrix(month_ticks(valid_ticks(spark, root), year, month), lags, horizon)
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def tick_arrival_lateness(spark: SparkSession, root: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """How late valid ticks reach the topic, per symbol and tick day.
+
+    Lateness is the broker time (UTC) minus the tick time, in seconds. A day's lake partition
+    keeps receiving late ticks for up to ``max_lateness_s``, which tells when a month is complete
+    enough to compact and refit.
+    """
+    ticks = valid_ticks(spark, root).withColumn(
+        "_late_s", F.timestamp_diff("SECOND", F.col("tick_ts"), utc_wall_clock("msg_time"))
+    )
+    return ticks.groupBy("symbol", F.col("tick_ts").cast("date").alias("tick_day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(F.col("_late_s") > late_after).alias("late_ticks"),
+        F.max("_late_s").alias("max_lateness_s"),
+    )
