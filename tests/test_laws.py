@@ -256,3 +256,15 @@ def test_rerunning_the_news_job_changes_nothing(spark, sf001):
     assert store.version() == 2
     assert rows(store.table()) == first
     assert rows(store.compact(f"{base}/snapshot")) == first
+
+
+def test_least_squares_tree_reduction_equals_one_level(spark, sf001, monkeypatch):
+    examples = ticks.lag_matrix(ticks.month_ticks(ticks.valid_ticks(spark, sf001), 2025, 5), keep_position=True)
+    flat = {r.symbol: r for r in runs.fit_least_squares(examples).collect()}
+    monkeypatch.setattr(runs, "QR_CHUNK_ROWS", 7)
+    monkeypatch.setattr(runs, "QR_FAN_IN", 3)
+    tree = {r.symbol: r for r in runs.fit_least_squares(examples).collect()}
+    assert flat.keys() == tree.keys()
+    for s in flat:
+        assert flat[s].examples == tree[s].examples
+        assert math.isclose(flat[s].rmse, tree[s].rmse, rel_tol=1e-6, abs_tol=1e-9)
