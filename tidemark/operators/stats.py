@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 DEFAULT_BINS = 4096
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(group, value, multiplicity) rows; null and NaN values keep their own rows, so groups
+    whose values are all missing stay visible. Combined map-side, and much smaller than the
+    input whenever values repeat (prices have a fixed number of decimals)."""
+    return df.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_m"))
+
+
+def _present(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -26,13 +37,20 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position ``p * (n - 1)`` of the sorted
     non-null values of each group. One row per group with at least one non-null value."""
+    return quantiles_from_counts(value_counts(df, keys, value), keys, probs, names, bins)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    names: Sequence[str],
+    bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """``exact_quantiles`` over a ``value_counts`` table."""
     keys = list(keys)
-    spark = df.sparkSession
-    values = (
-        df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
-        .groupBy(*keys, F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_m"))
-    )
+    spark = counts.sparkSession
+    values = _present(counts)
     bounds = values.groupBy(*keys).agg(
         F.sum("_m").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
@@ -92,7 +110,8 @@ def exact_quantiles(
 def describe(df: DataFrame, keys: Sequence[str], value: str, bins: int = DEFAULT_BINS) -> DataFrame:
     """n, mean, sample std, min, exact quartiles and max of ``value`` per group (nulls ignored).
 
-    Groups whose values are all null keep their row with n = 0 and null statistics.
+    Moments come from one grouped aggregation of the input (combined map-side); quartiles from
+    the distributed selection. Groups whose values are all null keep their row with n = 0.
     """
     keys = list(keys)
     moments = df.groupBy(*keys).agg(
