@@ -72,3 +72,10 @@ def test_stream_preview_to_memory(spark):
     q.processAllAvailable()
     q.stop()
     assert [tuple(r) for r in spark.table("tidemark_preview_test").collect()] == [(1, "x")]
+
+
+def test_cluster_settings_scale_with_cores():
+    from tidemark.session import cluster_settings
+
+    conf = cluster_settings(1000)
+    assert conf["spark.sql.shuffle.partitions"] == "3000" and conf["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -29,6 +29,27 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def cluster_settings(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings the jobs are written for on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start with about three partitions per core and adaptive execution coalesces them
+    towards ``partition_mb``, splits skewed join partitions and broadcasts sides that turn out
+    small at run time (the jobs hint broadcasts only for tables bounded by their parameters).
+    Scans read splits of ``partition_mb``.
+    """
+    size = f"{partition_mb}m"
+    return {
+        "spark.sql.shuffle.partitions": str(max(8, 3 * total_cores)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
