@@ -161,15 +161,19 @@ def call_client(
 
 
 def enrich(articles: DataFrame, replies: DataFrame, client_factory=None, calls_per_second: float = 0.2) -> DataFrame:
-    """Impact per article from captured replies; with a client, articles whose URL has no
-    usable reply are asked first and their replies joined in too."""
+    """Impact per article from captured replies; with a client, each distinct URL without a
+    usable reply is asked once, its replies are written under the checkpoint folder, and they
+    are joined in too."""
     parsed = parse_replies(replies)
     if client_factory is not None:
         answered = parsed.where(F.col("impact").isNotNull()).select(F.col("article_url").alias("url")).distinct()
         pending = prompt_for(articles.where(F.col("url").isNotNull()).join(answered, "url", "left_anti"))
         pending = pending.dropDuplicates(["url"])
-        fresh = call_client(pending, client_factory, calls_per_second).withColumn(
-            "reply_id", F.lit(None).cast("bigint")
+        # The calls run once, here: their replies are written before anything reads them, so
+        # later actions on the result never ask the model again.
+        fresh = materialize(
+            call_client(pending, client_factory, calls_per_second).withColumn("reply_id", F.lit(None).cast("bigint")),
+            "model-replies",
         )
         parsed = parsed.unionByName(parse_replies(fresh), allowMissingColumns=True)
     return choose_impact(articles, parsed)
