@@ -268,3 +268,23 @@ def test_least_squares_tree_reduction_equals_one_level(spark, sf001, monkeypatch
     for s in flat:
         assert flat[s].examples == tree[s].examples
         assert math.isclose(flat[s].rmse, tree[s].rmse, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_the_model_is_asked_once_per_unanswered_url(spark, sf001):
+    calls = spark.sparkContext.accumulator(0)
+
+    # The client below is made up for the test: it counts calls and answers with a fixed sentence.
+    def factory():
+        def client(prompt):
+            calls.add(1)
+            return 200, '{"candidates": [{"content": {"parts": [{"text": "Counted."}]}}]}'
+        return client
+
+    flat = news.flatten_pages(read_table(spark, sf001, "news_pages"))
+    replies = read_table(spark, sf001, "model_replies")
+    answered = news.parse_replies(replies).where("impact IS NOT NULL").select(F.col("article_url").alias("url"))
+    pending = flat.where("url IS NOT NULL").join(answered, "url", "left_anti").select("url").distinct().count()
+    out = news.enrich(flat, replies, factory, calls_per_second=1000)
+    out.count()
+    out.collect()
+    assert calls.value == pending
