@@ -288,3 +288,15 @@ def test_the_model_is_asked_once_per_unanswered_url(spark, sf001):
     out.count()
     out.collect()
     assert calls.value == pending
+
+
+def test_backfill_job_appends_history_tables_and_reports_duplicates(spark, sf001):
+    base = tempfile.mkdtemp(prefix="history-")
+    report = {r.symbol: r for r in history.backfill_job(spark, sf001, base).collect()}
+    minutes = history.backfill_minute_history(spark, sf001)
+    want = {r.symbol: r for r in history.duplicate_counts(minutes, ["symbol"], "datetime").collect()}
+    assert report.keys() == want.keys()
+    assert all(tuple(report[k]) == tuple(want[k]) for k in want)
+    assert spark.read.parquet(f"{base}/daily").count() == read_table(spark, sf001, "daily_bars").count()
+    files = [f for f in os.listdir(f"{base}/minute") if f.endswith(".parquet")]
+    assert len(files) >= minutes.count() // history.BATCH_ROWS
