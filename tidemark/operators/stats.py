@@ -49,7 +49,6 @@ def quantiles_from_counts(
 ) -> DataFrame:
     """``exact_quantiles`` over a ``value_counts`` table."""
     keys = list(keys)
-    spark = counts.sparkSession
     values = _present(counts)
     bounds = values.groupBy(*keys).agg(
         F.sum("_m").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
@@ -66,10 +65,9 @@ def quantiles_from_counts(
     earlier = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     per_bin = per_bin.withColumn("_bin_start", F.coalesce(F.sum("_bin_rows").over(earlier), F.lit(0)))
 
-    prob_rows = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_q int, _p double")
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
     targets = (
-        bounds.select(*keys, "_n")
-        .crossJoin(F.broadcast(prob_rows))
+        bounds.select(*keys, "_n", F.posexplode(wanted).alias("_q", "_p"))
         .withColumn("_at", F.col("_p") * (F.col("_n") - 1))
         .withColumn("_k0", F.floor("_at").cast("bigint"))
         .withColumn("_frac", F.col("_at") - F.col("_k0"))

@@ -65,11 +65,11 @@ def merge_market(target: DataFrame, source: DataFrame) -> DataFrame:
 
     The numbering window has no partition key; it runs over the new dates of one run only.
     """
-    top = target.agg(F.coalesce(F.max("market_id"), F.lit(0)).alias("_top"))
+    top = target.agg(F.coalesce(F.max("market_id"), F.lit(0))).first()[0]
     matched = target.select("date_id", "market_id").join(source.select("date_id", "index_volume"), "date_id")
-    fresh = source.join(target.select("date_id"), "date_id", "left_anti").crossJoin(F.broadcast(top))
+    fresh = source.join(target.select("date_id"), "date_id", "left_anti")
     fresh = fresh.select(
-        (F.col("_top") + F.row_number().over(Window.orderBy("date_id"))).cast("int").alias("market_id"),
+        (F.lit(top) + F.row_number().over(Window.orderBy("date_id"))).cast("int").alias("market_id"),
         "date_id",
         "index_volume",
     )
