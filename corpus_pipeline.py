@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import quality
+from tidemark.llm import mixing, packing, personal, quality
 from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
@@ -19,8 +19,26 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good_documents(docs)
 
 
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask personal data in the texts."""
+    return personal.mask_personal(docs)
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat the documents of small sources; none is left out."""
+    return mixing.mix_sources(docs, mixing.corpus_levels()).select(*docs.columns)
+
+
+def packing_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents into training batches by length."""
+    return packing.pack_batches(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("personal data", personal_data),
+    ("source mix", source_mix),
+    ("packing", packing_batches),
 ]
 
 
