@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import mixing, packing, personal, quality
+from tidemark.llm import mixing, packing, personal, quality, similar
 from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
@@ -19,6 +19,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good_documents(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of similar texts."""
+    return similar.drop_similar(docs)
+
+
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in the texts."""
     return personal.mask_personal(docs)
@@ -36,6 +41,7 @@ def packing_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
     ("personal data", personal_data),
     ("source mix", source_mix),
     ("packing", packing_batches),

@@ -9,7 +9,6 @@ personal data where a pattern of high confidence surrounds them.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
