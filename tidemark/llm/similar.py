@@ -95,38 +95,54 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
+def leaders_of(left: DataFrame) -> DataFrame:
+    return left.groupBy("group").agg(F.min(F.struct("v", "n", "component")).alias("l")).select("group", "l.*")
+
+
+def candidates(left: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
+    """The sets ``a`` and leaders ``b`` of their groups that may be similar and aren't connected yet."""
+    close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
+    pairs = left.join(leaders.toDF("group", "w", "m", "other"), "group").where("v > w AND component != other").where(close)
+    return pairs.select(F.col("v").alias("a"), F.col("w").alias("b"))
+
+
 def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are similar to another one.
 
-    ``groups`` has the sets (``v``, of size ``n``) with a common signature. In each ``group`` one
-    set leads: it is compared with the others and leaves. A group ends when all that are left in it
-    are connected already. After some rounds, those that are still apart are compared directly.
+    ``groups`` has the sets (``v``, of size ``n``) with a common signature. First every set is
+    compared with one other, the leader with which it shares most groups; that connects nearly all
+    copies of a text. From then on only sets in different components are compared: in each ``group``
+    one set leads, is compared with the others and leaves. A group ends when all that are left in
+    it are connected. After some rounds, those that are still apart are compared directly.
     """
-    left = groups.withColumn("component", F.col("v"))
-    close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
     tested: list[DataFrame] = []
     links: list[DataFrame] = []
-    for turn in range(_ROUNDS + 1):
-        leaders = left.select("group", F.struct("v", "n", "component").alias("l"))
-        if turn < _ROUNDS:
-            leaders = leaders.groupBy("group").agg(F.min("l").alias("l"))
-        leaders = leaders.select("group", "l.*").toDF("group", "w", "m", "other")
-        pairs = left.join(leaders, "group").where(F.col("v") > F.col("w")).where(close).where("component != other")
-        pairs = pairs.select(F.col("v").alias("a"), F.col("w").alias("b")).distinct()
+
+    def connect(pairs: DataFrame) -> DataFrame:
         for known in tested:
             pairs = pairs.join(known, ["a", "b"], "left_anti")
         tested.append(materialize(pairs, "similar-candidates"))
         links.append(materialize(linked(tested[-1], sets, percent), "similar-links"))
-        components = materialize(connected_components(reduce(DataFrame.unionByName, links)), "similar-components")
-        if turn == _ROUNDS:
-            break
-        rest = left.select("group", "v", "n").join(leaders.select("group", "w"), "group").where("v != w").drop("w")
-        rest = rest.join(components.withColumnRenamed("node", "v"), "v", "left").withColumn("component", F.coalesce("component", "v"))
-        apart = rest.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        left = materialize(rest.join(apart, "group", "left_semi").select("group", "v", "n", "component"), "similar-rest")
+        return materialize(connected_components(reduce(DataFrame.unionByName, links)), "similar-components")
+
+    def apart(rows: DataFrame) -> DataFrame:
+        """The groups whose sets are in several components, with these."""
+        rows = rows.join(components.withColumnRenamed("node", "v"), "v", "left")
+        rows = rows.select("group", "v", "n", F.coalesce("component", "v").alias("component"))
+        several = rows.groupBy("group").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+        return materialize(rows.join(several, "group", "left_semi"), "similar-rest")
+
+    alone = groups.select("group", "v", "n", F.col("v").alias("component"))
+    shared = candidates(alone, leaders_of(alone), percent).groupBy("a", "b").count()
+    components = connect(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    left = apart(groups)
+    for _ in range(_ROUNDS):
         if left.isEmpty():
-            break
-    return components
+            return components
+        leaders = materialize(leaders_of(left), "similar-leaders")
+        components = connect(candidates(left, leaders, percent).distinct())
+        left = apart(left.join(leaders.select("group", "v"), ["group", "v"], "left_anti").select("group", "v", "n"))
+    return connect(candidates(left, left.select("group", "v", "n", "component"), percent).distinct())
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
