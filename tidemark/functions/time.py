@@ -6,6 +6,8 @@ expression here gives the same result whatever the session time zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,8 +73,20 @@ def utc_wall_clock(instant: Column | str) -> Column:
 
 
 def epoch_millis(ms: Column | str) -> Column:
-    """Epoch milliseconds as a UTC wall-clock time (``timestamp_ntz``)."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.expr(EPOCH_NTZ))
+    """Epoch milliseconds as a UTC wall-clock time (``timestamp_ntz``); null outside years 1 to 9999."""
+    in_range = _col(ms).between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(in_range, F.timestamp_add("MILLISECOND", _col(ms), F.expr(EPOCH_NTZ)))
+
+
+def wall_clock_literal(value: dt.datetime) -> Column:
+    """A zone-less time. ``F.lit`` would make a zoned one, whose wall clock follows the session."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
+def minute_text(ts: Column | str) -> Column:
+    """``dd/MM/yyyy HH:mm`` of a zone-less time, whatever the session's time zone."""
+    t = _col(ts)
+    return F.concat(F.date_format(t.cast("date"), "dd/MM/yyyy"), F.lit(" "), F.format_string("%02d:%02d", F.hour(t), F.minute(t)))
 
 
 def month_shift(d: Column | str, months: int) -> Column:

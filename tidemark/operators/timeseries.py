@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import wall_clock_literal
+
 
 def calendar_spine(keys: DataFrame, start: dt.datetime, end: dt.datetime, step_hours: int, name: str = "slot_ts") -> DataFrame:
     """Every row of ``keys`` repeated for each slot from ``start`` to ``end`` inclusive.
@@ -20,8 +22,8 @@ def calendar_spine(keys: DataFrame, start: dt.datetime, end: dt.datetime, step_h
     Slots are generated per key row by ``explode(sequence(...))``; ``pos`` numbers them.
     """
     slots = F.sequence(
-        F.lit(start).cast("timestamp_ntz"),
-        F.lit(end).cast("timestamp_ntz"),
+        wall_clock_literal(start),
+        wall_clock_literal(end),
         F.make_dt_interval(hours=F.lit(step_hours)),
     )
     return keys.select("*", F.posexplode(slots).alias("pos", name))

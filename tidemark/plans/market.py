@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import calendar_parts, floor_hours, month_start, wall_clock
+from tidemark.functions.time import calendar_parts, floor_hours, month_start, wall_clock, wall_clock_literal
 from tidemark.operators.timeseries import calendar_spine, change_from_first, forward_fill, interpolate_linear
 from tidemark.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def fact_prices(
     """Align the current bars to the calendar, fill gaps and measure change from the first price."""
     start, end = grid_bounds(as_of)
     on_grid = bars.where(
-        (F.col("run_date") <= F.lit(as_of)) & (F.col("slot_ts") >= F.lit(start)) & (F.col("slot_ts") <= F.lit(end))
+        (F.col("run_date") <= F.lit(as_of)) & (F.col("slot_ts") >= wall_clock_literal(start)) & (F.col("slot_ts") <= wall_clock_literal(end))
     )
     tickers = on_grid.select("ticker_symbol").distinct()
     spine = calendar_spine(tickers, start, end, STEP_HOURS, "date_id")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import contains_any, first_non_empty, html_escape, squash_whitespace
-from tidemark.functions.time import utc_wall_clock
+from tidemark.functions.time import minute_text, utc_wall_clock
 from tidemark.operators.joins import latest_per_key
 from tidemark.session import materialize, ship_package, work_dir
 from tidemark.sources.files import JSON_TIMESTAMP, json_landing
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import path_exists, read_table
 
 TERMS = ["bullion", "central bank", "spot metal"]
 LANGUAGE = "en"
@@ -201,10 +201,7 @@ class ArticleStore:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
-            return None
+        return self.spark.read.parquet(f"{self.root}/log") if path_exists(self.spark, f"{self.root}/log") else None
 
     def version(self) -> int | None:
         log = self._log()
@@ -223,7 +220,7 @@ class ArticleStore:
         keyed = enriched.withColumn("published_at", published_ts("published_at"))
         keep = ["description", "content", "source", "url", "impact", "error_class", "fetched_at", "response_id", "position"]
         latest = latest_per_key(keyed, STORE_KEY, ["fetched_at", "response_id", "position"], keep)
-        latest.write.mode("overwrite").parquet(f"{self.root}/log/run={run}")
+        latest.write.parquet(f"{self.root}/log/run={run}")
         return run
 
     def compact(self, snapshot_root: str) -> DataFrame:
@@ -388,7 +385,7 @@ def report_rows(store: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         rank.cast("int").alias("rank"),
         "published_at",
-        F.date_format("published_at", "dd/MM/yyyy HH:mm").alias("date_text"),
+        minute_text("published_at").alias("date_text"),
         "title",
         "source",
         link.alias("link"),

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import wall_clock_literal
 from tidemark.plans.market import FactBuild, check_fact, dim_date, dim_market, normalize_bars
 from tidemark.operators.stats import correlation_matrix as pairwise_correlations
 from tidemark.operators.stats import describe
@@ -31,8 +32,8 @@ def period_filter(df: DataFrame, year: int = PERIOD_YEAR, start: dt.datetime = P
                   end: dt.datetime = PERIOD_END, whole_end_day: bool = False) -> DataFrame:
     """Rows of ``year`` with ``start <= date_id <= end``. By default the end day keeps only its
     midnight slot; ``whole_end_day`` keeps all of its slots."""
-    upper = F.col("date_id") < F.lit(end + dt.timedelta(days=1)) if whole_end_day else F.col("date_id") <= F.lit(end)
-    return df.where((F.year("date_id") == year) & (F.col("date_id") >= F.lit(start)) & upper)
+    upper = F.col("date_id") < wall_clock_literal(end + dt.timedelta(days=1)) if whole_end_day else F.col("date_id") <= wall_clock_literal(end)
+    return df.where((F.year("date_id") == year) & (F.col("date_id") >= wall_clock_literal(start)) & upper)
 
 
 def with_moving_averages(fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import epoch_millis, floor_hours, utc_wall_clock
 from tidemark.operators.series import chunked_window, sequence_index, trailing_mean
 from tidemark.operators.stats import describe
-from tidemark.sources.tables import read_table, spread
+from tidemark.sources.tables import read_table
 
 RECORD_KEY = ["topic", "msg_partition", "msg_offset"]
 TICK_COLUMNS = ["tick_ts", "price", "close", "high", "low", "open"]
@@ -37,9 +37,17 @@ PAYLOAD = T.StructType(
 _PAYLOAD_FIELDS = "struct<dt:string,p:double,c:double,h:double,l:double,o:double,ms:bigint,old_p:double>"
 
 # 'yyyy-MM-dd HH:mm:ss', optionally followed by a UTC offset.
+# One object and nothing after it; Spark's JSON functions ignore text behind the closing brace.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+WHOLE_OBJECT = rf'^\s*+\{{(?:[^"{{}}]++|{_STRING}|\{{(?:[^"{{}}]++|{_STRING})*+\}})*+\}}\s*+$'
 DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
+def finite(number: Column) -> Column:
+    """The number, or null where it is not a finite one (quoted ``"NaN"`` parses as a number)."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Typed ticks from topic records (``msg_key``, ``value`` and record metadata).
 
@@ -48,7 +56,8 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     """
     # Parse once, inside a generator: filters on the decoded columns are pushed down only as far
     # as the generator, so they read its output instead of parsing the payload again.
-    payload = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
+    whole = F.when(F.col("value").rlike(WHOLE_OBJECT), F.col("value"))
+    payload = F.from_json(whole, PAYLOAD).cast(_PAYLOAD_FIELDS)
     parsed = records.select("*", F.explode(F.array(payload)).alias("_j"))
     j = F.col("_j")
     dt = j.getField("dt")
@@ -64,6 +73,7 @@ def decode_ticks(records: DataFrame) -> DataFrame:
         "low": F.when(is_new, j.getField("l")),
         "open": F.when(is_new, j.getField("o")),
     }
+    parts |= {k: finite(v) for k, v in parts.items() if k != "tick_ts"}
     staged = parsed.withColumn("_t", F.struct(*[v.alias(k) for k, v in parts.items()])).drop("_j")
     valid = F.col("_t.tick_ts").isNotNull() & F.col("_t.price").isNotNull()
     return staged.select(
@@ -96,6 +106,7 @@ def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
         F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty"))
         .when(parsed.isNull(), F.lit("malformed_json"))
         .when(~F.trim(value).startswith("{"), F.lit("not_an_object"))
+        .when(~value.rlike(WHOLE_OBJECT), F.lit("malformed_json"))
         .when(tick_ts.isNull() & price.isNull(), F.lit("no_time_or_price"))
         .when(tick_ts.isNull(), F.lit("bad_time"))
         .otherwise(F.lit("bad_price"))
@@ -103,7 +114,7 @@ def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
 
 
 def _ticks(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    return spread(read_table(spark, root, "tick_messages", columns))
+    return read_table(spark, root, "tick_messages", columns)
 
 
 def valid_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +125,9 @@ def valid_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_order_buckets() -> list[Column]:
-    """Buckets monotone in (tick_ts, msg_offset): the tick's hour and a block of offsets."""
-    hour = F.datediff(F.col("tick_ts").cast("date"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("tick_ts")
-    return [hour, F.floor(F.col("msg_offset") / 65536)]
+    """Buckets that never decrease in tick order: the minute of the tick, whatever its offset."""
+    day = F.datediff(F.col("tick_ts").cast("date"), F.lit("1970-01-01").cast("date"))
+    return [day * 1440 + F.hour("tick_ts") * 60 + F.minute("tick_ts")]
 
 
 TICK_ORDER = ["tick_ts", "msg_offset", "msg_partition", "topic"]

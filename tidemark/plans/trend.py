@@ -250,7 +250,7 @@ def train_models(spark: SparkSession, root: str, model_root: str, runs_path: str
     if fits.limit(1).count() == 0:
         raise ValueError("no symbol has a training sequence")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    fits.join(pipe.bounds, "symbol").write.mode("overwrite").parquet(f"{model_root.rstrip('/')}/trend/{stamp}")
+    fits.join(pipe.bounds, "symbol").write.partitionBy("symbol").parquet(f"{model_root.rstrip('/')}/trend/{stamp}")
     fits.select(
         F.md5(F.concat_ws("|", F.lit(stamp), "symbol")).alias("run_id"),
         F.col("symbol").alias("series_key"),

@@ -78,11 +78,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*out)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the session has cores over all cores.
-
-    CPU-heavy decoding follows some scans; a table stored as one or two large files would
-    otherwise be decoded by one or two tasks. Tables of many files are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that holds ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)

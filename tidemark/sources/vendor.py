@@ -10,8 +10,6 @@ from tidemark.functions.time import wall_clock
 # Column names of the vendor bar payloads (daily and by minute) and their names here.
 VENDOR_BARS = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close": "close", "5. volume": "volume"}
 # Column names of the landed index and rate snapshots and their names here.
-INDEX_FEED = {"prix_sp500": "index_price", "volume_sp500": "index_volume"}
-RATE_FEED = {"taux_fed": "rate"}
 
 
 def conform_feed(df: DataFrame, mapping: dict[str, str], time_column: str | None = None,

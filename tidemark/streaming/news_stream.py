@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidemark.operators.joins import latest_per_key
 from tidemark.plans.news import LANDED_SCHEMA, published_ts
 from tidemark.session import work_dir
-from tidemark.sources.tables import table_path
+from tidemark.sources.tables import path_exists, table_path
 from tidemark.streaming.lake import file_stream
 
 KEY = ["published_at", "title"]
@@ -65,10 +65,7 @@ class ArticleVersions:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/log")
-        except Exception:
-            return None
+        return self.spark.read.parquet(f"{self.root}/log") if path_exists(self.spark, f"{self.root}/log") else None
 
     def committed(self) -> list[int]:
         log = self._log()
