@@ -29,6 +29,7 @@ _SINGLE, _ENDINGS = 192, 64
 _CLASSES = _SINGLE + _ENDINGS
 _WIDTH = 32
 _BATCH = 4_096
+_SCORED = 1_024  # scores of so many tokens stay in the processor's cache
 _NOISE = 64
 _PARTS = 16
 
@@ -58,7 +59,8 @@ class Vocabulary:
         for text in texts:
             begins.append(len(tokens))
             tokens += tokens_of(text)
-        numbers = np.fromiter((self.number.get(t, -1) for t in tokens), np.int64, len(tokens))
+        number = self.number.get
+        numbers = np.array([number(t, -1) for t in tokens], np.int64)
         rare = np.flatnonzero(numbers < 0)
         classes = self.classes[numbers]
         names = [tokens[i] for i in rare]
@@ -83,35 +85,31 @@ class LogBilinear:
     def log_probabilities(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural logarithms, normalised over all classes by one matrix product for each batch."""
         found = np.empty(len(classes), np.float64)
-        for at in range(0, len(classes), _BATCH):
-            part = slice(at, at + _BATCH)
+        for at in range(0, len(classes), _SCORED):
+            part = slice(at, at + _SCORED)
             scores = (self.context[0, near[part]] + self.context[1, far[part]]) @ self.output.T + self.bias
             scores -= scores.max(1, keepdims=True)
             chosen = scores[np.arange(len(scores)), classes[part]]
-            found[part] = chosen - np.log(np.exp(scores).sum(1))
+            found[part] = chosen - np.log(np.exp(scores, out=scores).sum(1))
         return found
 
     def learn(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray, noise: np.ndarray, state: list, draw) -> None:
         """One adaptive gradient step for each batch, telling its tokens from shared noise tokens."""
         for at in range(0, len(classes), _BATCH):
             one, two, true = near[at : at + _BATCH], far[at : at + _BATCH], classes[at : at + _BATCH]
-            false = draw.choice(_CLASSES, _NOISE, p=noise)
+            false, times = np.unique(draw.choice(_CLASSES, _NOISE, p=noise), return_counts=True)
             guess = self.context[0, one] + self.context[1, two]
             odds = np.log(_NOISE * noise).astype(np.float32)
             right = 1 / (1 + np.exp(np.clip((guess * self.output[true]).sum(1) + self.bias[true] - odds[true], -30, 30)))
             wrong = -1 / (1 + np.exp(-np.clip(guess @ self.output[false].T + self.bias[false] - odds[false], -30, 30)))
-            is_true = _one_hot(true)
-            weight = np.zeros((len(true), _CLASSES), np.float32)
-            np.add.at(weight.T, false, wrong.T)
-            weight += is_true * right[:, None]
-            back = weight @ self.output
-            steps = (
-                np.stack([_one_hot(one).T @ back, _one_hot(two).T @ back]),
-                weight.T @ guess,
-                weight.sum(0),
-            )
+            wrong *= times.astype(np.float32)
+            right = right.astype(np.float32)[:, None]
+            back = wrong @ self.output[false] + right * self.output[true]
+            output = _sum_by(true, np.hstack([right * guess, right]))
+            output[false] += np.hstack([wrong.T @ guess, wrong.sum(0)[:, None]])
+            steps = np.stack([_sum_by(one, back), _sum_by(two, back)]), output[:, :-1], output[:, -1]
             for values, step, seen in zip((self.context, self.output, self.bias), steps, state):
-                step /= len(true)
+                step = step / len(true)
                 seen += step * step
                 values += 0.1 * step / np.sqrt(seen + 1e-8)
 
@@ -124,10 +122,13 @@ class LogBilinear:
         return cls(context.reshape(2, _CLASSES, _WIDTH), output.reshape(_CLASSES, _WIDTH), bias)
 
 
-def _one_hot(classes: np.ndarray) -> np.ndarray:
-    rows = np.zeros((len(classes), _CLASSES), np.float32)
-    rows[np.arange(len(classes)), classes] = 1
-    return rows
+def _sum_by(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, first = np.unique(classes[order], return_index=True)
+    sums = np.zeros((_CLASSES, rows.shape[1]), np.float32)
+    sums[found] = np.add.reduceat(rows[order], first)
+    return sums
 
 
 def contexts(classes: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
