@@ -12,11 +12,11 @@ stay untouched even at the limit, so 64 of them miss a similar pair once in over
 from __future__ import annotations
 
 import math
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import Texts, add_columns, quoted
@@ -27,7 +27,7 @@ from tidemark.sources.tables import table_path
 
 _BAND_RATIO = 1.4
 _MANY = 64
-_ROUNDS = 3
+_LEADERS = 3
 
 
 @lru_cache(maxsize=None)
@@ -95,8 +95,10 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
-def leaders_of(left: DataFrame) -> DataFrame:
-    return left.groupBy("group").agg(F.min(F.struct("v", "n", "component")).alias("l")).select("group", "l.*")
+def leaders_of(left: DataFrame, number: int) -> DataFrame:
+    """The first sets of each group; every task passes on no more than ``number`` of a group."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy("v"))
+    return left.withColumn("place", place).where(F.col("place") <= number).select("group", "v", "n", "component")
 
 
 def candidates(left: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
@@ -111,19 +113,22 @@ def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``groups`` has the sets (``v``, of size ``n``) with a common signature. First every set is
     compared with one other, the leader with which it shares most groups; that connects nearly all
-    copies of a text. From then on only sets in different components are compared: in each ``group``
-    one set leads, is compared with the others and leaves. A group ends when all that are left in
-    it are connected. After some rounds, those that are still apart are compared directly.
+    copies of a text. From then on only sets in different components are compared: those of each
+    ``group`` with its first few, which then leave, and what is still apart directly.
     """
     tested: list[DataFrame] = []
-    links: list[DataFrame] = []
 
-    def connect(pairs: DataFrame) -> DataFrame:
-        for known in tested:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
+    def connect(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The components after the similar ones of ``pairs`` are linked too."""
+        for earlier in tested:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
         tested.append(materialize(pairs, "similar-candidates"))
-        links.append(materialize(linked(tested[-1], sets, percent), "similar-links"))
-        return materialize(connected_components(reduce(DataFrame.unionByName, links)), "similar-components")
+        links = materialize(linked(tested[-1], sets, percent), "similar-links")
+        if known is not None:
+            if links.isEmpty():
+                return known
+            links = links.unionByName(known.toDF("a", "b"))
+        return materialize(connected_components(links), "similar-components")
 
     def apart(rows: DataFrame) -> DataFrame:
         """The groups whose sets are in several components, with these."""
@@ -133,16 +138,15 @@ def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return materialize(rows.join(several, "group", "left_semi"), "similar-rest")
 
     alone = groups.select("group", "v", "n", F.col("v").alias("component"))
-    shared = candidates(alone, leaders_of(alone), percent).groupBy("a", "b").count()
+    shared = candidates(alone, leaders_of(alone, 1), percent).groupBy("a", "b").count()
     components = connect(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
     left = apart(groups)
-    for _ in range(_ROUNDS):
-        if left.isEmpty():
-            return components
-        leaders = materialize(leaders_of(left), "similar-leaders")
-        components = connect(candidates(left, leaders, percent).distinct())
-        left = apart(left.join(leaders.select("group", "v"), ["group", "v"], "left_anti").select("group", "v", "n"))
-    return connect(candidates(left, left.select("group", "v", "n", "component"), percent).distinct())
+    if left.isEmpty():
+        return components
+    leaders = materialize(leaders_of(left, _LEADERS), "similar-leaders")
+    components = connect(candidates(left, leaders, percent).distinct(), components)
+    left = apart(left.join(leaders.select("group", "v"), ["group", "v"], "left_anti").select("group", "v", "n"))
+    return components if left.isEmpty() else connect(candidates(left, left, percent).distinct(), components)
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
