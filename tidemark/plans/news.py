@@ -66,19 +66,18 @@ def keyword_filter(articles: DataFrame, terms: list[str], language: str) -> Data
 
 
 def decode_article_lines(lines: DataFrame, text: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Read JSON article lines: an object gives one record, an array one record per element.
+    """Read JSON article lines: an object gives one record, an array one for each object in it.
 
     Returns ``(records, corrupt)``; ``corrupt`` keeps the raw text of lines that are neither.
     """
-    t = F.ltrim(F.col(text))
-    one = F.from_json(F.col(text), LANDED_SCHEMA)
-    many = F.from_json(F.col(text), T.ArrayType(LANDED_SCHEMA))
-    records = F.when(t.startswith("{") & one.isNotNull(), F.array(one)).when(t.startswith("[") & many.isNotNull(), many)
-    staged = lines.withColumn("_records", records)
-    corrupt = staged.where(F.col("_records").isNull()).drop("_records")
-    good = staged.where(F.col("_records").isNotNull()).select(
-        *[c for c in lines.columns if c != text], F.explode("_records").alias("_r")
-    ).select(*[c for c in lines.columns if c != text], "_r.*")
+    line = F.try_parse_json(text)
+    kind = F.schema_of_variant(line)
+    values = F.when(kind.startswith("ARRAY"), F.try_variant_get(line, "$", "array<variant>")).when(kind.startswith("OBJECT"), F.array(line))
+    staged = lines.withColumn("_values", values)
+    corrupt = staged.where(F.col("_values").isNull()).drop("_values")
+    others = [c for c in lines.columns if c != text]
+    good = staged.select(*others, F.explode("_values").alias("_v")).where(F.schema_of_variant("_v").startswith("OBJECT"))
+    good = good.select(*others, *[F.try_variant_get("_v", f"$.{c}", "string").alias(c) for c in LANDED_SCHEMA.names])
     return good, corrupt
 
 
@@ -160,15 +159,16 @@ def call_client(
     return articles.select("url", "prompt").mapInPandas(run, REPLY_SCHEMA)
 
 
-def enrich(articles: DataFrame, replies: DataFrame, client_factory=None, calls_per_second: float = 0.2) -> DataFrame:
+def enrich(articles: DataFrame, replies: DataFrame, client_factory=None, calls_per_second: float = 0.2,
+           callers: int = 1) -> DataFrame:
     """Impact per article from captured replies; with a client, each distinct URL without a
     usable reply is asked once, its replies are written under the checkpoint folder, and they
-    are joined in too."""
+    are joined in too. ``callers`` tasks ask at a time, each at ``calls_per_second``."""
     parsed = parse_replies(replies)
     if client_factory is not None:
         answered = parsed.where(F.col("impact").isNotNull()).select(F.col("article_url").alias("url")).distinct()
         pending = prompt_for(articles.where(F.col("url").isNotNull()).join(answered, "url", "left_anti"))
-        pending = pending.dropDuplicates(["url"])
+        pending = pending.dropDuplicates(["url"]).repartition(callers)
         # The calls run once, here: their replies are written before anything reads them, so
         # later actions on the result never ask the model again.
         fresh = materialize(
@@ -317,15 +317,14 @@ def land_news_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def read_landed_articles(spark: SparkSession, root: str) -> DataFrame:
     """Articles of the news topic lines that carry some text; corrupt lines set aside."""
-    lines = read_table(spark, root, "news_messages", ["msg_offset", "value"])
-    records, _corrupt = decode_article_lines(lines)
-    return with_text(records).select("msg_offset", "id", "title", "description", "content", "published_at",
-                                     "source", "url", "ingestion_time")
+    articles = read_landed_job(spark, root, work_dir(spark, "corrupt-articles"))
+    return articles.select("msg_offset", "id", "title", "description", "content", "published_at",
+                           "source", "url", "ingestion_time")
 
 
 def read_landed_job(spark: SparkSession, root: str, corrupt_path: str) -> DataFrame:
-    """read_landed_articles with its side outputs: corrupt lines are written to ``corrupt_path``
-    and the job fails when no valid record remains."""
+    """Articles that carry some text. Corrupt lines are written to ``corrupt_path``, and the job
+    fails when no valid record remains."""
     lines = read_table(spark, root, "news_messages", ["msg_offset", "value"])
     records, corrupt = decode_article_lines(lines)
     corrupt.write.mode("overwrite").parquet(corrupt_path)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import wall_clock_literal
 from tidemark.plans.market import FactBuild, check_fact, dim_date, dim_market, normalize_bars
 from tidemark.operators.stats import correlation_matrix as pairwise_correlations
-from tidemark.operators.stats import describe
 from tidemark.operators.timeseries import candles
 from tidemark.session import materialize, work_dir
 from tidemark.sources.files import csv_snapshot, file_profile, parquet_snapshot
@@ -67,9 +66,17 @@ def kpis(period: DataFrame) -> DataFrame:
 
 
 def column_stats(period: DataFrame, cols: list[str] = STAT_COLUMNS) -> DataFrame:
-    """describe() of each numeric fact column per ticker, in long form."""
+    """Count, moments and exact quartiles of each numeric fact column per ticker, in long form.
+
+    One aggregation does: a ticker has one calendar of rows at most.
+    """
     long = period.unpivot("ticker_symbol", cols, "column_name", "value")
-    return describe(long, ["ticker_symbol", "column_name"], "value")
+    stats = long.groupBy("ticker_symbol", "column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"), F.max("value").alias("max"),
+    )
+    quartiles = [F.col("q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])]
+    return stats.select("ticker_symbol", "column_name", "n", "mean", "std", "min", *quartiles, "max")
 
 
 # ------------------------------------------------------------------ jobs over the raw tables
@@ -101,11 +108,8 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Count, mean, deviation, min, exact quartiles and max per fact column and ticker.
-
-    The period's fact rows (at most one calendar per ticker) are written once and read by the
-    several aggregation branches."""
-    return column_stats(materialize(period_filter(FactBuild(spark, root).fact), "report-period"))
+    """Count, mean, deviation, min, exact quartiles and max per fact column and ticker."""
+    return column_stats(period_filter(FactBuild(spark, root).fact))
 
 
 def load_runs(spark: SparkSession, root: str, store_root: str, run_dates: list[dt.date]) -> StarStore:

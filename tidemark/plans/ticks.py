@@ -241,9 +241,10 @@ def month_ticks(ticks: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows: int | None = None,
-               keep_position: bool = False) -> DataFrame:
+               keep_position: bool = False, need_target: bool = True) -> DataFrame:
     """Per symbol, the ``lags`` previous prices (lag 1 first) and the price ``horizon`` ticks
-    ahead of every tick; ticks lacking any of them are dropped."""
+    ahead of every tick; ticks lacking any of them are dropped. Without ``need_target``, ticks
+    whose price ahead has not come yet stay, with a null."""
     cols = ticks.select("symbol", "tick_ts", "msg_offset", "msg_partition", "topic", "price")
     numbered = sequence_index(cols, ["symbol"], TICK_ORDER, tick_order_buckets(), name="pos", count_name="n")
 
@@ -257,7 +258,9 @@ def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows:
 
     kwargs = {"chunk_rows": chunk_rows} if chunk_rows else {}
     out = chunked_window(numbered, ["symbol"], "pos", lags, horizon, shifted, **kwargs)
-    complete = (F.col("pos") >= lags) & (F.col("pos") + horizon <= F.col("n") - 1)
+    complete = F.col("pos") >= lags
+    if need_target:
+        complete &= F.col("pos") + horizon <= F.col("n") - 1
     extra = ["pos"] if keep_position else []
     return out.where(complete).select("symbol", "tick_ts", "msg_offset", "lags", "target", *extra)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import month_shift, month_start
 from tidemark.operators.models import fit_logistic, predict_logistic
 from tidemark.plans.history import daily_history
+from tidemark.plans.runs import saved_models
 from tidemark.session import materialize, ship_package, work_dir
 from tidemark.sources.tables import read_table
 
@@ -244,15 +245,19 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def train_models(spark: SparkSession, root: str, model_root: str, runs_path: str) -> DataFrame:
     """Fit, save each model with its scaling bounds under a timestamped folder, and append a run
-    row per symbol. Fails when no symbol has a training sequence."""
+    row per symbol. Symbols without a training sequence are listed beside the models; the job fails
+    when no symbol has one."""
     pipe = TrendPipeline(spark, root)
-    fits = materialize(fit_classifiers(pipe.split, pipe.weights), "trend-fits")
-    if fits.limit(1).count() == 0:
-        raise ValueError("no symbol has a training sequence")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    run_id = F.md5(F.concat_ws("|", F.lit(stamp), "symbol"))
+    fits = materialize(fit_classifiers(pipe.split, pipe.weights).withColumn("run_id", run_id), "trend-fits")
+    if fits.isEmpty():
+        raise ValueError("no symbol has a training sequence")
+    untrained = pipe.monthly.select("symbol").distinct().join(fits, "symbol", "left_anti")
+    untrained.write.parquet(f"{model_root.rstrip('/')}/untrained/{stamp}")
     fits.join(pipe.bounds, "symbol").write.partitionBy("symbol").parquet(f"{model_root.rstrip('/')}/trend/{stamp}")
     fits.select(
-        F.md5(F.concat_ws("|", F.lit(stamp), "symbol")).alias("run_id"),
+        "run_id",
         F.col("symbol").alias("series_key"),
         F.lit("trend").alias("model_kind"),
         "accuracy",
@@ -276,11 +281,26 @@ def latest_sequence(spark: SparkSession, root: str) -> DataFrame:
     return last_sequences(TrendPipeline(spark, root).scaled)
 
 
+def train_and_load(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Train and save the classifiers under ``base``, and read them back from their files."""
+    train_models(spark, root, f"{base}/models", f"{base}/runs")
+    return saved_models(spark.read.parquet(f"{base}/runs"), f"{base}/models/trend")
+
+
 def predict_next_trend(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Score each symbol's latest sequence and append the call to the predictions table."""
-    pipe = TrendPipeline(spark, root)
-    models = fit_classifiers(pipe.split, pipe.weights)
-    predictions = score_next(last_sequences(pipe.scaled), models, as_of)
-    path = work_dir(spark, "predictions")
-    predictions.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    """Score each symbol's latest sequence with its saved model and scaling bounds, and append the
+    call to the predictions table."""
+    base = work_dir(spark, "predictions")
+    models = train_and_load(spark, root, base)
+    labelled = TrendPipeline(spark, root).labelled
+    bounds = models.select("symbol", *[f"{c}_{end}" for end in ("min", "max") for c in FEATURES])
+    predictions = score_next(last_sequences(apply_scaling(labelled, bounds)), models, as_of)
+    predictions.write.mode("append").parquet(f"{base}/calls")
+    return spark.read.parquet(f"{base}/calls")
+
+
+def trend_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """The saved trend model of each symbol: scaling bounds, coefficients and intercept."""
+    models = train_and_load(spark, root, work_dir(spark, "trend"))
+    bounds = [F.array(*[f"{c}_{end}" for c in FEATURES]).alias(f"feature_{end}") for end in ("min", "max")]
+    return models.select("symbol", *bounds, "coefficients", "intercept")

@@ -54,7 +54,7 @@ def file_profile(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     Rows are counted by a grouped count over the file metadata column, so each file is read
     by the tasks that scan it and nothing is listed on the driver.
     """
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).option("recursiveFileLookup", True)  # folder names are no columns
     if fmt == "csv":
         reader = reader.option("header", True)
     if schema is not None:
