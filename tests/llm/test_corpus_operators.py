@@ -104,22 +104,43 @@ def test_language_model_is_normalised_and_beats_frequencies(docs, texts):
     assert math.isclose(np.exp(model.log_probabilities(np.full(256, 3), np.full(256, 7), every)).sum(), 1, rel_tol=1e-5)
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (2, 60)])
-def test_similar_documents_match_all_pairs(docs, texts, width, percent):
+def components_of_all_pairs(texts: dict, width: int, percent: int) -> dict:
+    """The set size and the least similar document, over any chain, of each text."""
     sets = {}
     for i, text in texts.items():
         words = [w.lower() for w in (text or "").encode().split()]
         sets[i] = {tuple(words[j : j + width]) for j in range(max(1, len(words) - width + 1))} if words else set()
-    least = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    least[a] = least[b] = min(least[a], least[b])
-        if all(least[least[i]] == least[i] for i in least):
-            break
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    least, before = {i: i for i in sets}, None
+    while least != before:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return {i: (len(sets[i]), least[i]) for i in sets}
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (2, 60)])
+def test_similar_documents_match_all_pairs(docs, texts, width, percent):
     found = by_id(similar.link_similar(docs, width=width, percent=percent))
-    assert {i: (r["n_shingles"], r["component"]) for i, r in found.items()} == {i: (len(sets[i]), least[i]) for i in sets}
+    assert {i: (r["n_shingles"], r["component"]) for i, r in found.items()} == components_of_all_pairs(texts, width, percent)
+
+
+def test_copies_with_many_edits_match_all_pairs(spark, monkeypatch):
+    # invented words; most copies are too far from the first text, but some are close to each other
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for _ in range(150):
+        words = list(draw.choice(copies) if copies and draw.random() < 0.3 else base)
+        for _ in range(draw.randint(1, 4)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+        copies.append(words)
+    texts = dict(enumerate(" ".join(words) for words in copies))
+    monkeypatch.setattr(similar, "_BLOCK", 5_000)
+    found = by_id(similar.link_similar(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=4, percent=85))
+    expected = components_of_all_pairs(texts, 4, 85)
+    assert 10 < len({least for _, least in expected.values()}) < 140
+    assert {i: (r["n_shingles"], r["component"]) for i, r in found.items()} == expected
 
 
 def test_repeated_passages_match_all_windows(docs, texts):

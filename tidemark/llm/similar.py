@@ -16,6 +16,7 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from tidemark.sources.tables import table_path
 _BAND_RATIO = 1.4
 _MANY = 64
 _LEADERS = 3
+_BLOCK = 100_000  # shingles in a block of sets, each set counting as 100 more
+_COLUMNS = 4_096
 
 
 @lru_cache(maxsize=None)
@@ -108,27 +111,71 @@ def candidates(left: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("v").alias("a"), F.col("w").alias("b"))
 
 
+def chains(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that a chain of similar sets reaches from it."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = counts[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[several], np.unique(column[several], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        rows, place = np.unique(row[part], return_inverse=True)
+        has = np.zeros((len(rows), _COLUMNS), np.float32)
+        has[place, column[part] - start] = 1
+        both[np.ix_(rows, rows)] += has @ has.T
+    similar = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    np.fill_diagonal(similar, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(similar, first, len(sets)).min(axis=1)
+        if (least == first).all():
+            return first
+        first = least
+
+
+def linked_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar sets of each group, without making a row for each pair.
+
+    Groups with the same leader, the set that is in most groups, are taken together, so that two sets
+    are compared once and not in each group. Every task compares two blocks of bounded size and
+    returns one link for a set at most.
+    """
+    often = left.groupBy("v").agg(F.count("*").alias("often"))
+    leaders = left.join(often, "v").groupBy("group").agg(F.max(F.struct("often", "v")).alias("first"))
+    led = left.join(leaders, "group").select(F.col("first.v").alias("leader"), "v", "n").distinct()
+    led = materialize(led, "similar-blocks")
+    blocks = led.groupBy("leader").agg(F.ceil(F.sum(F.col("n") + 100) / _BLOCK).cast("int").alias("blocks"))
+    rows = led.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("v"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.join(sets.select(F.col("_set").alias("v"), "hashes"), "v")
+    rows = rows.select("leader", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "v", "hashes")
+
+    def compare(table: pa.Table) -> pa.Table:
+        v, hashes = table["v"].to_numpy(), table["hashes"].combine_chunks()
+        values, ends = hashes.values.to_numpy(), hashes.offsets.to_numpy()
+        first = chains([values[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)], percent)
+        linked = first != np.arange(len(v))
+        return pa.table({"a": v[linked], "b": v[first[linked]]})
+
+    return rows.groupBy("leader", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are similar to another one.
 
     ``groups`` has the sets (``v``, of size ``n``) with a common signature. First every set is
     compared with one other, the leader with which it shares most groups; that connects nearly all
     copies of a text. From then on only sets in different components are compared: those of each
-    ``group`` with its first few, which then leave, and what is still apart directly.
+    ``group`` with its first few, which then leave, and what is still apart in blocks.
     """
-    tested: list[DataFrame] = []
-
-    def connect(pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The components after the similar ones of ``pairs`` are linked too."""
-        for earlier in tested:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        tested.append(materialize(pairs, "similar-candidates"))
-        links = materialize(linked(tested[-1], sets, percent), "similar-links")
-        if known is not None:
-            if links.isEmpty():
-                return known
-            links = links.unionByName(known.toDF("a", "b"))
-        return materialize(connected_components(links), "similar-components")
+
+    def joined(links: DataFrame, known: DataFrame) -> DataFrame:
+        """The components after ``links`` are added to the known ones."""
+        links = materialize(links, "similar-links")
+        return known if links.isEmpty() else materialize(connected_components(links.unionByName(known.toDF("a", "b"))), "similar-components")
 
     def apart(rows: DataFrame) -> DataFrame:
         """The groups whose sets are in several components, with these."""
@@ -139,14 +186,16 @@ def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     alone = groups.select("group", "v", "n", F.col("v").alias("component"))
     shared = candidates(alone, leaders_of(alone, 1), percent).groupBy("a", "b").count()
-    components = connect(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    first = materialize(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")), "similar-candidates")
+    components = materialize(connected_components(linked(first, sets, percent)), "similar-components")
     left = apart(groups)
     if left.isEmpty():
         return components
     leaders = materialize(leaders_of(left, _LEADERS), "similar-leaders")
-    components = connect(candidates(left, leaders, percent).distinct(), components)
+    pairs = candidates(left, leaders, percent).distinct().join(first, ["a", "b"], "left_anti")
+    components = joined(linked(materialize(pairs, "similar-candidates"), sets, percent), components)
     left = apart(left.join(leaders.select("group", "v"), ["group", "v"], "left_anti").select("group", "v", "n"))
-    return components if left.isEmpty() else connect(candidates(left, left, percent).distinct(), components)
+    return components if left.isEmpty() else joined(linked_in_blocks(left, sets, percent), components)
 
 
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
