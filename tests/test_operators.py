@@ -176,4 +176,11 @@ def test_log_errors_and_utf8_cut(spark):
     got = {r.log: (r.lines, r.error_lines, r.has_error) for r in error_summary(lines).collect()}
     assert got == {"a": (3, 2, True), "b": (1, 0, False)}
     text = "x" * 1899 + "é" + "tail"
-    assert cut_utf8(pd.Series([text]))[0] == "x" * 1899
+    assert spark.createDataFrame([(text,)], "text string").select(cut_utf8(F.col("text"))).first()[0] == "x" * 1899
+
+
+def test_alert_excerpts_end_with_a_whole_character(spark):
+    texts = ["", "short", "a" * 1899 + "é", "a" * 1898 + "€" * 3, "a" * 1897 + "😀" * 2, "€" * 900, None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", cut_utf8(F.col("text")).alias("cut"))
+    expected = {i: t if t is None else t.encode()[:1900].decode("utf-8", "ignore") for i, t in enumerate(texts)}
+    assert {r.i: r.cut for r in rows.collect()} == expected

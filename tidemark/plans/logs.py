@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import sequence_index
-from tidemark.session import ship_package
 from tidemark.sources.tables import read_table
 
 CONTEXT_LINES = 20
@@ -26,9 +24,10 @@ def error_summary(lines: DataFrame) -> DataFrame:
     ).withColumn("has_error", F.col("error_lines") > 0)
 
 
-def cut_utf8(text: pd.Series) -> pd.Series:
-    """The longest prefix of each text whose UTF-8 form fits the alert size, whole characters only."""
-    return text.map(lambda s: None if s is None else s.encode("utf-8")[:ALERT_BYTES].decode("utf-8", "ignore"))
+def cut_utf8(text: Column) -> Column:
+    """The longest prefix of a text whose UTF-8 form fits the alert size, whole characters only."""
+    utf8 = F.encode(text, "UTF-8")
+    return F.coalesce(*[F.try_validate_utf8(F.substring(utf8, 1, ALERT_BYTES - i).cast("string")) for i in range(4)])
 
 
 def error_context(lines: DataFrame, context: int = CONTEXT_LINES) -> DataFrame:
@@ -50,13 +49,11 @@ def error_context(lines: DataFrame, context: int = CONTEXT_LINES) -> DataFrame:
     head = numbered.where(F.col("k") <= ALERT_BYTES)
     joined = head.groupBy("log").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_l"))
     text = F.array_join(F.transform("_l", lambda r: r["line"]), "\n")
-    cut = F.pandas_udf(cut_utf8, "string")
-    ship_package(lines.sparkSession)
     return (
         joined.select("log", text.alias("_text"))
         .join(firsts, "log")
         .join(counts, "log")
-        .select("log", "first_error", "kept_lines", cut("_text").alias("excerpt"))
+        .select("log", "first_error", "kept_lines", cut_utf8(F.col("_text")).alias("excerpt"))
     )
 
 
