@@ -204,11 +204,10 @@ def test_search_matches_scores_of_all_documents(docs, texts):
     for r in search.related_documents(docs, docs.where("doc_id % 5 = 0"), k=3).collect():
         found.setdefault(r.query, {})[r["rank"]] = r.match
     for query in range(0, len(terms), 5):
-        own = sorted((t for t in terms[query] if holders[t] > 1), key=lambda t: (-terms[query][t] * weight[t], t))[:10]
         scores = []
         for i, c in terms.items():
             norm = 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)
-            if i != query and (score := sum(weight[t] * c[t] * 2.2 / (c[t] + norm) for t in own if t in c)):
+            if i != query and (score := sum(weight[t] * c[t] * 2.2 / (c[t] + norm) for t in terms[query] if t in c)):
                 scores.append((-round(score, 9), i))
         assert [found.get(query, {}).get(n + 1) for n in range(3)] == [*[i for _, i in sorted(scores)[:3]], None, None, None][:3]
 
