@@ -89,7 +89,7 @@ def test_languages_of_held_out_texts(docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
-def test_language_model_is_normalised_and_beats_frequencies(docs, texts):
+def test_language_model_is_normalised_and_beats_frequencies(spark, docs, texts):
     training = docs.where("doc_id % 4 != 0")
     found = by_id(language_model.score_texts(docs, training))
     counts = Counter(t for i, text in texts.items() if i % 4 for t in language_model.tokens_of((text or "").encode()))
@@ -99,9 +99,22 @@ def test_language_model_is_normalised_and_beats_frequencies(docs, texts):
         base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
         assert found[i]["n_tokens"] == len(own) and found[i]["n_known"] == sum(counts[t] > 0 for t in own)
         assert found[i]["train_tokens"] == total and math.isclose(found[i]["base_score"], base, rel_tol=1e-9)
-    model = language_model.LogBilinear.start(np.full(256, 1 / 256))
-    every = np.arange(256)
-    assert math.isclose(np.exp(model.log_probabilities(np.full(256, 3), np.full(256, 7), every)).sum(), 1, rel_tol=1e-5)
+    words = language_model.build_vocabulary(spark.createDataFrame([(f"w{i}".encode(), 5000 - i) for i in range(3000)], "token binary, times long"), 2500)
+    model, every = language_model.LogBilinear.start(words), np.arange(len(words.counts))
+    model.units += np.random.default_rng(1).normal(0, 0.3, model.units.shape).astype(np.float32)
+    logs = model.log_probabilities(np.full(len(every), 3), np.full(len(every), 700), every, words)
+    assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
+
+
+def test_language_model_learns_the_context_of_less_frequent_words(spark):
+    # invented pairs of words; all words are equally frequent and have the same ending
+    draw, pairs = random.Random(3), [(f"left{i}ing", f"right{i}ing") for i in range(300)]
+    training = [(i, " ".join(" ".join(draw.choice(pairs)) for _ in range(200))) for i in range(400)]
+    asked = [(i, " ".join(pairs[i])) for i in range(200, 300)] + [(i + 1000, f"{pairs[i][0]} {pairs[i - 1][1]}") for i in range(200, 300)]
+    schema = "doc_id long, text string"
+    found = by_id(language_model.score_texts(spark.createDataFrame(asked, schema), spark.createDataFrame(training, schema).coalesce(1)))
+    gain = [found[i]["score"] - found[i + 1000]["score"] for i in range(200, 300)]
+    assert sum(gain) / len(gain) > 0.1
 
 
 def components_of_all_pairs(texts: dict, width: int, percent: int) -> dict:

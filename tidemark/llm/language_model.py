@@ -1,14 +1,15 @@
 """A log-bilinear language model, trained with noise-contrastive estimation over the whole corpus.
 
-The network predicts the class of the next token from the classes of the two before it. The most
-frequent tokens are classes of their own, the others share classes by their ending. A token's
-probability is that of its class times its share of the class, smoothed by one, so all
-probabilities sum to one. Token counts have no bound: those of the most frequent tokens travel to
-the executors, and all others are joined.
+The network predicts the next token from the two before it: first its class, then the token within
+the class. Every frequent token has context and output vectors of its own. All others share those of
+a class by their ending, where a token's probability is that of the class times its share of the
+counts, smoothed by one, so all probabilities sum to one. Token counts have no bound: those of the
+most frequent tokens travel to the executors, and all others are joined.
 """
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,12 +26,15 @@ from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
 END = b""
-_SINGLE, _ENDINGS = 192, 64
-_CLASSES = _SINGLE + _ENDINGS
+_ENDINGS = 64  # classes of the rare tokens
+#: Frequent tokens up to each rank are dealt over so many classes, so that common classes are small.
+_BANDS = ((192, 192), (2_000, 32), (20_000, 96), (None, 160))
+_CLASSES = _ENDINGS + sum(n for _, n in _BANDS)
 _WIDTH = 32
 _BATCH = 4_096
 _SCORED = 1_024  # scores of so many tokens stay in the processor's cache
 _NOISE = 64
+_INNER_NOISE = 4
 _PARTS = 16
 
 
@@ -40,100 +44,137 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 
 def ending_class(token: bytes) -> int:
-    return _SINGLE + zlib.crc32(token[-3:]) % _ENDINGS
+    return zlib.crc32(token[-3:]) % _ENDINGS
+
+
+def frequent_classes(tokens: list[bytes]) -> np.ndarray:
+    """The class of each token of a list by falling frequency: its rank gives the band, its ending the class."""
+    classes, first, start = [], _ENDINGS, 0
+    for end, size in _BANDS:
+        part = tokens[start:end]
+        classes += range(first, first + len(part)) if end == size else [first + zlib.crc32(t[-3:]) % size for t in part]
+        first, start = first + size, end
+    return np.array(classes, np.int64)
 
 
 @dataclass
 class Vocabulary:
-    """Number, logarithm of the count plus one, and class of the most frequent tokens."""
+    """Units are the endings of rare tokens, then the frequent tokens by class."""
 
     number: dict[bytes, int]
-    log_counts: np.ndarray
-    classes: np.ndarray
-    class_counts: np.ndarray
-    log_totals: np.ndarray  # of a class's tokens, smoothed; 0 for classes of one token
-
-    def classes_of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Classes and numbers (-1: rare) of all tokens, where each text begins, and the rare tokens."""
+    counts: np.ndarray  # of each unit
+    starts: np.ndarray  # the first unit of each class, and the end
+    log_totals: np.ndarray  # of the tokens of each ending, smoothed
+
+    def __post_init__(self):
+        self.classes = np.repeat(np.arange(_CLASSES), np.diff(self.starts))
+        self.sums = np.append(0, np.cumsum(self.counts))
+        self.class_counts = np.maximum(np.diff(self.sums[self.starts]), 1)
+        self.end = self.number.get(END, ending_class(END))
+
+    def units_of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The units of all tokens, where each text begins, and the rare tokens."""
         tokens, begins = [], []
         for text in texts:
             begins.append(len(tokens))
             tokens += tokens_of(text)
         number = self.number.get
-        numbers = np.array([number(t, -1) for t in tokens], np.int64)
-        rare = np.flatnonzero(numbers < 0)
-        classes = self.classes[numbers]
+        units = np.array([number(t, -1) for t in tokens], np.int64)
+        rare = np.flatnonzero(units < 0)
         names = [tokens[i] for i in rare]
-        classes[rare] = [ending_class(t) for t in names]
-        return classes, numbers, np.array(begins, np.int64), names
+        units[rare] = [ending_class(t) for t in names]
+        return units, np.array(begins, np.int64), names
 
 
 @dataclass
 class LogBilinear:
-    """Vectors of the two context positions, and vectors and biases of the predicted classes."""
+    """For each unit two context vectors, an output vector and a bias; for each class the last two."""
 
-    context: np.ndarray  # 2 x classes x width
-    output: np.ndarray
-    bias: np.ndarray
+    units: np.ndarray
+    outputs: np.ndarray
 
     @classmethod
-    def start(cls, noise: np.ndarray, seed: int = 5) -> LogBilinear:
+    def start(cls, words: Vocabulary, seed: int = 5) -> LogBilinear:
         draw = np.random.default_rng(seed)
-        vectors = [draw.normal(0, 0.1, (*shape, _CLASSES, _WIDTH)).astype(np.float32) for shape in ((2,), ())]
-        return cls(*vectors, np.log(noise).astype(np.float32))
-
-    def log_probabilities(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural logarithms, normalised over all classes by one matrix product for each batch."""
-        found = np.empty(len(classes), np.float64)
-        for at in range(0, len(classes), _SCORED):
-            part = slice(at, at + _SCORED)
-            scores = (self.context[0, near[part]] + self.context[1, far[part]]) @ self.output.T + self.bias
-            scores -= scores.max(1, keepdims=True)
-            chosen = scores[np.arange(len(scores)), classes[part]]
-            found[part] = chosen - np.log(np.exp(scores, out=scores).sum(1))
+        units = draw.normal(0, 0.1, (len(words.counts), 3 * _WIDTH + 1)).astype(np.float32)
+        outputs = draw.normal(0, 0.1, (_CLASSES, _WIDTH + 1)).astype(np.float32)
+        units[:, 2 * _WIDTH : -1] = 0
+        units[:, -1] = np.log(np.maximum(words.counts, 1) / words.class_counts[words.classes])
+        outputs[:, -1] = np.log(words.class_counts / words.class_counts.sum())
+        return cls(units, outputs)
+
+    def guess(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        return self.units[near, :_WIDTH] + self.units[far, _WIDTH : 2 * _WIDTH]
+
+    def log_probabilities(self, near: np.ndarray, far: np.ndarray, units: np.ndarray, words: Vocabulary) -> np.ndarray:
+        """Natural logarithms, normalised over all classes and over all units of the class by matrix products."""
+        found, classes = np.empty(len(units), np.float64), words.classes[units]
+
+        def add(places: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> None:
+            for at in range(0, len(places), _SCORED):
+                part = places[at : at + _SCORED]
+                scores = self.guess(near[part], far[part]) @ outputs[:, :-1].T + outputs[:, -1]
+                scores -= scores.max(1, keepdims=True)
+                own = scores[np.arange(len(part)), chosen[part]]
+                found[part] += own - np.log(np.exp(scores, out=scores).sum(1))
+
+        found[:] = 0
+        add(np.arange(len(units)), self.outputs, classes)
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(_CLASSES + 1))
+        for c in np.flatnonzero((np.diff(words.starts) > 1) & (np.diff(bounds) > 0)):
+            inside = self.units[words.starts[c] : words.starts[c + 1], 2 * _WIDTH :]
+            add(order[bounds[c] : bounds[c + 1]], inside, units - words.starts[c])
         return found
 
-    def learn(self, near: np.ndarray, far: np.ndarray, classes: np.ndarray, noise: np.ndarray, state: list, draw) -> None:
-        """One adaptive gradient step for each batch, telling its tokens from shared noise tokens."""
-        for at in range(0, len(classes), _BATCH):
-            one, two, true = near[at : at + _BATCH], far[at : at + _BATCH], classes[at : at + _BATCH]
+    def learn(self, near: np.ndarray, far: np.ndarray, units: np.ndarray, words: Vocabulary, state: LogBilinear, draw) -> None:
+        """One adaptive gradient step for each batch, telling its classes and tokens from noise."""
+        noise = words.class_counts / words.class_counts.sum()
+        odds = np.log(_NOISE * noise).astype(np.float32)
+        for at in range(0, len(units), _BATCH):
+            one, two, unit = near[at : at + _BATCH], far[at : at + _BATCH], units[at : at + _BATCH]
+            true, guess = words.classes[unit], self.guess(one, two)
             false, times = np.unique(draw.choice(_CLASSES, _NOISE, p=noise), return_counts=True)
-            guess = self.context[0, one] + self.context[1, two]
-            odds = np.log(_NOISE * noise).astype(np.float32)
-            right = 1 / (1 + np.exp(np.clip((guess * self.output[true]).sum(1) + self.bias[true] - odds[true], -30, 30)))
-            wrong = -1 / (1 + np.exp(-np.clip(guess @ self.output[false].T + self.bias[false] - odds[false], -30, 30)))
-            wrong *= times.astype(np.float32)
-            right = right.astype(np.float32)[:, None]
-            back = wrong @ self.output[false] + right * self.output[true]
-            output = _sum_by(true, np.hstack([right * guess, right]))
-            output[false] += np.hstack([wrong.T @ guess, wrong.sum(0)[:, None]])
-            steps = np.stack([_sum_by(one, back), _sum_by(two, back)]), output[:, :-1], output[:, -1]
-            for values, step, seen in zip((self.context, self.output, self.bias), steps, state):
-                step = step / len(true)
-                seen += step * step
-                values += 0.1 * step / np.sqrt(seen + 1e-8)
-
-    def packed(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias])
-
-    @classmethod
-    def unpacked(cls, values: np.ndarray) -> LogBilinear:
-        context, output, bias = np.split(values.astype(np.float32), [2 * _CLASSES * _WIDTH, 3 * _CLASSES * _WIDTH])
-        return cls(context.reshape(2, _CLASSES, _WIDTH), output.reshape(_CLASSES, _WIDTH), bias)
-
-
-def _sum_by(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the rows of each class."""
-    order = np.argsort(classes, kind="stable")
-    found, first = np.unique(classes[order], return_index=True)
-    sums = np.zeros((_CLASSES, rows.shape[1]), np.float32)
-    sums[found] = np.add.reduceat(rows[order], first)
-    return sums
-
-
-def contexts(classes: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of the token before each token and of the one before that; ends come before a text."""
-    near, far = np.roll(classes, 1), np.roll(classes, 2)
+            vectors, bias = self.outputs[:, :-1], self.outputs[:, -1]
+            right = _sigmoid(odds[true] - (guess * vectors[true]).sum(1) - bias[true])[:, None]
+            wrong = -_sigmoid(guess @ vectors[false].T + bias[false] - odds[false]) * times.astype(np.float32)
+            back = wrong @ vectors[false] + right * vectors[true]
+            rows = [(true, np.hstack([right * guess, right])), (false, np.hstack([wrong.T @ guess, wrong.sum(0)[:, None]]))]
+            _step(self.outputs, state.outputs, slice(None), *map(np.concatenate, zip(*rows)), len(unit))
+
+            inner = np.flatnonzero(np.diff(words.starts)[true] > 1)
+            low, high = words.sums[words.starts[true[inner]]], words.sums[words.starts[true[inner] + 1]]
+            drawn = low + draw.random((_INNER_NOISE, len(inner))) * (high - low)
+            tried = np.vstack([unit[inner], np.searchsorted(words.sums, drawn, side="right") - 1])
+            chance = np.log(_INNER_NOISE * words.counts[tried] / (high - low)).astype(np.float32)
+            own, asked = self.units[tried, 2 * _WIDTH :], guess[inner]
+            error = -_sigmoid((own[..., :-1] * asked).sum(2) + own[..., -1] - chance)
+            error[0] += 1
+            back[inner] += (error[..., None] * own[..., :-1]).sum(0)
+            change = np.concatenate([error[..., None] * asked, error[..., None]], axis=2)
+            _step(self.units, state.units, slice(2 * _WIDTH, None), tried.ravel(), change.reshape(-1, _WIDTH + 1), len(unit))
+            _step(self.units, state.units, slice(0, _WIDTH), one, back, len(unit))
+            _step(self.units, state.units, slice(_WIDTH, 2 * _WIDTH), two, back, len(unit))
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return (1 / (1 + np.exp(-np.clip(x, -30, 30)))).astype(np.float32)
+
+
+def _step(values: np.ndarray, seen: np.ndarray, columns: slice, places: np.ndarray, rows: np.ndarray, size: int) -> None:
+    """Add the mean of the rows of each place to its values, scaled by the steps seen before."""
+    if not len(places):
+        return
+    order = np.argsort(places, kind="stable")
+    found, first = np.unique(places[order], return_index=True)
+    step = np.add.reduceat(rows[order], first) / size
+    seen[found, columns] += step * step
+    values[found, columns] += 0.1 * step / np.sqrt(seen[found, columns] + 1e-8)
+
+
+def contexts(units: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units of the token before each token and of the one before that; ends come before a text."""
+    near, far = np.roll(units, 1), np.roll(units, 2)
     near[begins] = far[begins] = end
     second = begins + 1
     far[second[second < len(far)]] = end
@@ -156,69 +197,72 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
     """The ``frequent`` most frequent tokens, whose number bounds what the executors hold."""
-    top = counts.orderBy(F.desc("times"), "token").limit(frequent).collect()
-    tokens = [bytes(r.token) for r in top]
-    times = np.array([r.times for r in top], np.float64)
-    single = {t: i for i, t in enumerate(dict.fromkeys([END, *tokens[:_SINGLE]][: _SINGLE]))}
-    ending = F.crc32(F.substring("token", -3, 3)) % _ENDINGS
-    shared = counts.where(~F.col("token").isin([bytearray(t) for t in single]))
-    classes = shared.groupBy(ending.cast("int").alias("ending")).agg(F.sum("times"), F.count("*")).collect()
-    class_counts, totals = np.ones(_CLASSES), np.zeros(_CLASSES)
-    totals[_SINGLE:] = 0
-    for ending_number, total, distinct in classes:
-        class_counts[_SINGLE + ending_number] += total
-        totals[_SINGLE + ending_number] = np.log10(total + distinct + 1)
-    for token, n in zip(tokens, times):
-        if token in single:
-            class_counts[single[token]] += n
-    number = {t: i for i, t in enumerate(tokens)}
-    numbers = np.array([single.get(t, ending_class(t)) for t in tokens] or [0], np.int64)
-    return Vocabulary(number, np.log10(np.append(times, 0) + 1)[: max(1, len(times))], numbers, class_counts, totals)
+    rows = counts.orderBy(F.desc("times"), "token").limit(frequent).collect()
+    tokens = [bytes(r.token) for r in rows]
+    ending = (F.crc32(F.substring("token", -3, 3)) % _ENDINGS).cast("int").alias("ending")
+    totals, distinct = np.zeros(_ENDINGS), np.zeros(_ENDINGS)
+    for number, total, different in counts.groupBy(ending).agg(F.sum("times"), F.count("*")).collect():
+        totals[number], distinct[number] = total, different
+    for token, row in zip(tokens, rows):
+        totals[ending_class(token)] -= row.times
+        distinct[ending_class(token)] -= 1
+    classes = np.append(np.arange(_ENDINGS), frequent_classes(tokens))
+    order = np.argsort(classes, kind="stable")
+    times = np.append(totals + 1, [r.times for r in rows])[order]
+    number = {tokens[i - _ENDINGS]: n for n, i in enumerate(order.tolist()) if i >= _ENDINGS}
+    return Vocabulary(number, times, np.searchsorted(classes[order], np.arange(_CLASSES + 1)), np.log10(totals + distinct + 1))
 
 
 def train(docs: DataFrame, text: str, vocabulary, rounds: int) -> LogBilinear:
     """Train on every row: each task learns from its own rows, and the mean of all goes on.
 
-    Means are formed on the executors, so that the driver gets 16 models at most, whatever the
-    number of tasks.
+    A unit's mean counts a task by how often the unit occurs there. Means are formed on the
+    executors in parts, so that the driver gets one model, whatever the number of tasks.
     """
-    noise = vocabulary.value.class_counts / vocabulary.value.class_counts.sum()
-    model = LogBilinear.start(noise)
+    model = LogBilinear.start(vocabulary.value)
     for turn in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(model.packed())
+        shared = docs.sparkSession.sparkContext.broadcast(model if turn else None)  # each task can make the first one itself
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            own, draw, seen, part = LogBilinear.unpacked(shared.value), np.random.default_rng(turn), 0, 0
-            state = [np.full_like(v, 1e-4) for v in (own.context, own.output, own.bias)]
-            end = int(vocabulary.value.classes[vocabulary.value.number[END]])
+            words, draw = vocabulary.value, np.random.default_rng(turn)
+            first = shared.value or LogBilinear.start(words)
+            own = LogBilinear(first.units.copy(), first.outputs.copy())
+            state = LogBilinear(np.full_like(own.units, 1e-4), np.full_like(own.outputs, 1e-4))
+            seen = np.zeros(len(words.counts), np.int64)
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
-                    classes, _, begins, _ = vocabulary.value.classes_of(batch.column(0).slice(at, 500).to_pylist())
-                    near, far = contexts(classes, begins, end)
-                    order = draw.permutation(len(classes))
-                    own.learn(near[order], far[order], classes[order], noise, state, draw)
-                    seen += len(classes)
-                    part = zlib.crc32(classes[:64].tobytes()) % _PARTS
-            if seen:
-                yield [[part], [seen], [(own.packed().astype(np.float64) * seen).tobytes()]]
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            seen, total = 0, 0.0
+                    units, begins, _ = words.units_of(batch.column(0).slice(at, 500).to_pylist())
+                    near, far = contexts(units, begins, words.end)
+                    order = draw.permutation(len(units))
+                    own.learn(near[order], far[order], units[order], words, state, draw)
+                    seen += np.bincount(units, minlength=len(seen))
+            if not seen.any():
+                return
+            yield [[_PARTS], [pickle.dumps((np.arange(_CLASSES), np.full(_CLASSES, seen.sum()), own.outputs))]]
+            for part in range(_PARTS):
+                places = np.flatnonzero(seen[part::_PARTS]) * _PARTS + part
+                yield [[part], [pickle.dumps((places, seen[places], own.units[places].astype(np.float16)))]]
+
+        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            sums: dict[int, list] = {}
             for batch in batches:
-                for n, values in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                    seen, total = seen + n, total + np.frombuffer(values)
-            if seen:
-                yield [[0], [seen], [total.tobytes()]]
-
-        schema = "part int, seen long, model binary"
+                for part, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                    places, seen, values = pickle.loads(packed)
+                    size = _CLASSES if part == _PARTS else len(vocabulary.value.counts)
+                    total = sums.setdefault(part, [np.zeros(size), np.zeros((size if part == _PARTS else -(-size // _PARTS), values.shape[1]))])
+                    total[0][places] += seen
+                    total[1][places if part == _PARTS else places // _PARTS] += seen[:, None] * values.astype(np.float64)
+            for part, (seen, values) in sums.items():
+                places = np.flatnonzero(seen)
+                rows = values[places if part == _PARTS else places // _PARTS] / seen[places, None]
+                yield [[part], [pickle.dumps((places, rows.astype(np.float32)))]]
+
+        schema = "part int, model binary"
         learned = emit_rows(docs, [F.col(quoted(text)).cast("binary")], schema, learn)
-        sums = emit_rows(learned.repartition(_PARTS, "part"), ["part", "seen", "model"], schema, add)
-        rows = materialize(sums, "language-model").coalesce(_PARTS)
-        seen, total = 0, 0.0
-        for row in emit_rows(rows, rows.columns, schema, add).toLocalIterator():
-            seen, total = seen + row.seen, total + np.frombuffer(bytes(row.model))
-        if seen:
-            model = LogBilinear.unpacked(total / seen)
+        means = materialize(emit_rows(learned.repartition(_PARTS, "part"), ["part", "model"], schema, mean), "language-model")
+        for row in means.toLocalIterator():
+            places, values = pickle.loads(row.model)
+            (model.outputs if row.part == _PARTS else model.units)[places] = values
     return model
 
 
@@ -244,15 +288,16 @@ def score_texts(
         if model.value is None:
             sizes = [len(tokens_of(t)) for t in texts]
             return [sizes, [0] * len(texts), [0.0] * len(texts), [0.0] * len(texts), [[] for _ in texts]]
-        classes, numbers, begins, rare = words.classes_of(texts)
-        near, far = contexts(classes, begins, int(words.classes[words.number[END]]))
-        inside = model.value.log_probabilities(near, far, classes) / np.log(10) - words.log_totals[classes]
-        logs = np.where(numbers < 0, 0.0, words.log_counts[numbers])
-        alone = classes < _SINGLE
-        sums = [np.add.reduceat(x, begins) for x in (numbers >= 0, logs, inside + np.where(alone, 0.0, logs))]
-        ends = np.append(begins, len(classes))
-        which = np.searchsorted(np.flatnonzero(numbers < 0), ends)
-        return [np.diff(ends), sums[0].astype(np.int64), sums[1], sums[2], [rare[a:b] for a, b in zip(which, which[1:])]]
+        units, begins, rare = words.units_of(texts)
+        near, far = contexts(units, begins, words.end)
+        inside = model.value.log_probabilities(near, far, units, words) / np.log(10)
+        shares = units < _ENDINGS
+        inside[shares] -= words.log_totals[units[shares]]
+        logs = np.where(shares, 0.0, np.log10(words.counts[units] + 1))
+        sums = [np.add.reduceat(x, begins) for x in (np.where(shares, 0, 1), logs, inside)]
+        which = np.searchsorted(np.flatnonzero(shares), np.append(begins, len(units)))
+        sizes = np.diff(np.append(begins, len(units)))
+        return [sizes, sums[0].astype(np.int64), sums[1], sums[2], [rare[a:b] for a, b in zip(which, which[1:])]]
 
     added = "n_tokens long, _frequent long, _logs double, _model double, _rare array<binary>"
     scored = materialize(add_columns(rows, added, compute, "_text", ["_key", "_place"]), "text-scores")
