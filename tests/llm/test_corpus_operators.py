@@ -194,6 +194,12 @@ def test_mix_meets_budgets_and_repeats_small_sources(docs):
     assert 0.5 * total <= half <= 0.5 * total + 12 * docs.agg(F.max(size)).first()[0]
 
 
+def test_mix_keeps_leaves_without_tokens(spark):
+    docs = spark.createDataFrame([(1, "some words", "aa"), (2, None, "bb"), (3, "", "cc")], "doc_id long, text string, lang string")
+    found = mixing.mix_sources(docs, {"lang": F.col("lang")}).where("epoch = 1")
+    assert sorted(r.doc_id for r in found.collect()) == [1, 2, 3]
+
+
 def test_packing_loses_no_token_and_limits_are_best(docs):
     batches = packing.pack_batches(docs, longest=100, buckets=4, budget=400).collect()
     packed = Counter()

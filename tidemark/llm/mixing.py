@@ -93,7 +93,8 @@ def mix_sources(
     plan = plan.withColumn("_rest", F.col("budget") - F.col("_full") * F.col("tokens")).drop("tokens", "budget")
     plan = materialize(plan, "mixing-budgets")
     cuts = last_places(sizes, plan, paths, seed)
-    chosen = rows.join(plan.join(cuts, paths, "left").drop("_rest"), paths)
+    chosen = rows.join(plan.join(cuts, paths, "left").drop("_rest"), paths, "left")
+    chosen = chosen.withColumn("_full", F.coalesce("_full", F.lit(1)))  # leaves without tokens have no budget
     place = F.xxhash64(F.lit(seed), F.col("_full"), key)
     copies = F.col("_full") + F.when(place <= F.col("_last"), 1).otherwise(0)
     epochs = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int"))).otherwise(F.array().cast("array<int>"))
