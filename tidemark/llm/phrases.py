@@ -13,6 +13,7 @@ more shards than ``support``, every phrase would be frequent in some shard.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,8 @@ from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
 LONGEST = 5
-_BLOCK_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 22
+_HELD_PHRASES = 500_000  # counted in a task before they are passed on
 _SPREAD = 64
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 # Lower case, and a full stop for whatever ends a piece of text.
@@ -95,16 +97,22 @@ def _count_exactly(docs: DataFrame, candidates: np.ndarray, support: int) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(candidates)
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        held: Counter[tuple] = Counter()
         for lang, texts in _blocks(batches):
             words = b"".join(texts).split()
             for size, places, hashes in _phrases(lang, texts, LONGEST):
                 if not size:
-                    yield [[lang], [0], [""], [len(places)]]
+                    held[lang, 0, b""] += len(places)
                     continue
                 wanted = passing(shared.value, hashes)
                 _, first, times = np.unique(hashes[wanted], return_index=True, return_counts=True)
-                found = [b" ".join(words[i : i + size]) for i in places[wanted][first].tolist()]
-                yield [[lang] * len(found), [size] * len(found), found, times]
+                for i, n in zip(places[wanted][first].tolist(), times.tolist()):
+                    held[lang, size, b" ".join(words[i : i + size])] += n
+            if len(held) > _HELD_PHRASES:
+                yield [*zip(*held), list(held.values())]
+                held.clear()
+        if held:
+            yield [*zip(*held), list(held.values())]
 
     counted = emit_rows(docs, docs.columns, "lang string, size int, phrase string, times long", produce)
     total = counted.groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times"))
