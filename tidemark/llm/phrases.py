@@ -125,17 +125,20 @@ def _part(first: Column, size: Column) -> Column:
 
 
 def _weakest_cuts(counts: DataFrame) -> DataFrame:
-    """Phrases of two words or more with the cut into two parts that scores least."""
-    totals = counts.where("size = 0").select("lang", F.col("times").alias("n"))
-    cuts = counts.where("size > 1").select("lang", "size", "phrase", F.col("times").alias("a"), F.explode(F.expr("sequence(1, size - 1)")).alias("k"))
+    """Phrases of two words or more with the cut into two parts that scores least. ``part`` splits the
+    phrases of a language evenly."""
+    totals = counts.where("size = 0").select("lang", F.col("times").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("part"))
+    part = F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int").alias("part")
+    longer = counts.where("size > 1").select("lang", part, "size", "phrase", F.col("times").alias("a"))
+    cuts = longer.withColumn("k", F.explode(F.expr("sequence(1, size - 1)")))
     cuts = cuts.withColumn("left", _part(F.lit(1), F.col("k"))).withColumn("right", _part(F.col("k") + 1, F.col("size")))
     parts = counts.where("size > 0")
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(parts.select("lang", F.col("phrase").alias(side), F.col("times").alias(name)), ["lang", side])
     whole = {name: F.col(name).cast("decimal(19,0)") for name in ("a", "n", "l", "r")}
-    scored = cuts.join(totals, "lang").withColumns({"_top": whole["a"] * whole["n"] * F.lit(1000).cast("decimal(4,0)"), "_under": whole["l"] * whole["r"]})
+    scored = cuts.join(totals, ["lang", "part"]).withColumns({"_top": whole["a"] * whole["n"] * F.lit(1000).cast("decimal(4,0)"), "_under": whole["l"] * whole["r"]})
     least = F.min(F.struct(F.expr("_top div _under").alias("score"), "k", "l", "r", "n")).alias("cut")
-    return scored.groupBy("lang", "size", "phrase", "a").agg(least).select("lang", "size", "phrase", "a", "cut.l", "cut.r", "cut.n", "cut.score")
+    return scored.groupBy("lang", "part", "phrase", "a").agg(least).select("lang", "part", "phrase", "a", "cut.l", "cut.r", "cut.n", "cut.score")
 
 
 def mine_phrases(docs: DataFrame, support: int = 100, top: int = 2000, shards: int = 4, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -161,9 +164,8 @@ def mine_phrases(docs: DataFrame, support: int = 100, top: int = 2000, shards: i
     kept = _weakest_cuts(counts).join(covered, ["lang", "phrase", "a"], "left_anti")
     # Each language is ranked in parts first, so that no task sorts all of its phrases.
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD))
     rank = F.row_number().over(Window.partitionBy("lang", "part").orderBy(*best))
-    finalists = kept.withColumn("part", part).withColumn("rank", rank).where(F.col("rank") <= top)
+    finalists = kept.withColumn("rank", rank).where(F.col("rank") <= top)
     ranked = finalists.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
