@@ -28,7 +28,7 @@ from tidemark.sources.tables import table_path
 
 WINDOW = 10
 _SHINGLE = 3
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 20
 # Words are made of digits, letters in lower case and everything outside ASCII.
 _PLAIN = bytes(b if b >= 128 or 48 <= b < 58 or 97 <= b < 123 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 _BREAK = b"_"  # no word: it parts the texts of a chunk
