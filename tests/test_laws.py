@@ -48,10 +48,11 @@ def test_news_consumer_restart_adds_nothing(spark, sf001):
             spark, lake.file_stream(spark, source, "news_messages"), f"{base}/store", f"{base}/q", f"{base}/cp",
             available_now=True)
         q.awaitTermination()
-    assert_same(store.current().select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
-    assert store.committed() == [0]
-    snapshot = store.compact(f"{base}/snapshot")
-    assert_same(snapshot.select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
+    assert_same(store.table().select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
+    assert store.runs() == ["batch-0"]
+    store.fold()
+    assert store.runs() == ["snapshot"]
+    assert_same(store.table().select(*news_stream.STORE_COLUMNS), duck(sf001), reference_sql("stream_news_messages"))
 
 
 def test_tick_lake_restart_has_no_duplicates_or_loss(spark, sf001):
@@ -178,7 +179,7 @@ def test_log_context_matches_a_brute_force_scan(spark, sf001):
 
 
 def test_quarantine_holds_exactly_the_invalid_records(spark, odd):
-    out = ticks.quarantine_bad_ticks(spark, odd)
+    out = lake.quarantine_bad_ticks(spark, odd)
     assert out.where(F.col("reason").isNull()).count() == 0
     assert_same(out.drop("reason"), duck(odd), reference_sql("quarantined_records"))
 
@@ -245,17 +246,18 @@ def test_streams_resume_after_a_stop_without_duplicates_or_gaps(spark, sf001):
                 q, store = news_stream.start_news_consumer(spark, records, f"{base}/store", f"{base}/q", f"{base}/cp",
                                                            available_now=True)
                 q.awaitTermination()
-                result = store.current().select(*news_stream.STORE_COLUMNS)
+                result = store.table().select(*news_stream.STORE_COLUMNS)
         assert_same(result, duck(sf001), reference_sql(sql))
 
 
 def test_rerunning_the_news_job_changes_nothing(spark, sf001):
     base = tempfile.mkdtemp(prefix="news-job-")
-    first = rows(news.run_news_job(spark, sf001, base).table())
+    first = rows(news.run_news_job(spark, sf001, base).table().drop("run"))
     store = news.run_news_job(spark, sf001, base)
     assert store.version() == 2
-    assert rows(store.table()) == first
-    assert rows(store.compact(f"{base}/snapshot")) == first
+    assert rows(store.table().drop("run")) == first
+    store.fold()
+    assert rows(store.table().drop("run")) == first
 
 
 def test_least_squares_tree_reduction_equals_one_level(spark, sf001, monkeypatch):

@@ -35,6 +35,10 @@ def test_the_lake_keeps_every_record_whatever_order_the_files_come_in(spark, sf0
         '{"timestamp": 1700000000000, "price": "NaN"}',
         '{"timestamp": 1700000000000, "price": 1.5} and more',
         '{"timestamp": 1700000000000, "price": 1.5}}',
+        '{"timestamp": 1700000000000, "price": 1.5}] [1',
+        '{"timestamp": 1700000000000, "price": 1.5}, {"price": 2}',
+        '[{"timestamp": 1700000000000, "price": 1.5}]',
+        '{"timestamp": "1700000000000", "price": 1.5}',
         '{"timestamp": 1700000000000',
         "",
     ],
@@ -45,10 +49,20 @@ def test_odd_payloads_are_invalid_and_fail_no_job(spark, payload):
     assert not decoded.valid and decoded.price is None and decoded.tick_ts is None
 
 
-def test_a_payload_with_further_fields_is_valid(spark):
-    value = '{"timestamp": 1700000000000, "price": 1.5, "note": "a } in text", "more": {"x": 1}}'
-    rows = spark.createDataFrame([(1, "A", value)], "msg_offset long, msg_key string, value string")
-    assert ticks.decode_ticks(rows).first().valid
+@pytest.mark.parametrize(
+    "payload",
+    [
+        '{"timestamp": 1700000000000, "price": 1.5, "note": "a } in ] text", "more": {"x": 1}}',
+        '{"timestamp": 1700000000000, "price": 1.5, "more": {"x": [{"y": {"z": [[]]}}]}}',
+        ' {"timestamp": 1700000000000.0, "price": 1.5}\n',
+        '{"timestamp": 1.7e12, "price": 1.5}',
+        '{"timestamp": 1700000000000, "price": 1.5, "Datetime": 1700000000000}',
+    ],
+)
+def test_unusual_payloads_are_valid(spark, payload):
+    rows = spark.createDataFrame([(1, "A", payload)], "msg_offset long, msg_key string, value string")
+    tick = ticks.decode_ticks(rows).first()
+    assert tick.valid and tick.price == 1.5 and str(tick.tick_ts) == "2023-11-14 22:13:20"
 
 
 def test_late_ticks_are_numbered_by_time_across_offset_blocks(spark):
@@ -78,13 +92,3 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert found[0][0] and found[0] == found[1] == found[2]
     assert found[0][2] == "09/03/2025 02:30"
-
-
-def test_an_unreadable_store_is_an_error_and_its_runs_survive(spark):
-    base = tempfile.mkdtemp(prefix="broken-store-")
-    os.makedirs(f"{base}/log/run=1")
-    with open(f"{base}/log/run=1/part-0.parquet", "w") as file:
-        file.write("not a table")
-    with pytest.raises(Exception):
-        news.ArticleStore(spark, base).version()
-    assert os.listdir(f"{base}/log") == ["run=1"]

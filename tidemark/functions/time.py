@@ -73,9 +73,12 @@ def utc_wall_clock(instant: Column | str) -> Column:
 
 
 def epoch_millis(ms: Column | str) -> Column:
-    """Epoch milliseconds as a UTC wall-clock time (``timestamp_ntz``); null outside years 1 to 9999."""
+    """Epoch milliseconds, whole or fractional, as a UTC wall-clock time (``timestamp_ntz``); null
+    outside years 1 to 9999."""
+    whole = F.floor(_col(ms))
+    micros = whole * 1000 + F.round((_col(ms) - whole) * 1000).cast("bigint")
     in_range = _col(ms).between(-62_135_596_800_000, 253_402_300_799_999)
-    return F.when(in_range, F.timestamp_add("MILLISECOND", _col(ms), F.expr(EPOCH_NTZ)))
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ)))
 
 
 def wall_clock_literal(value: dt.datetime) -> Column:

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.json import json_value
 from tidemark.functions.text import contains_any, first_non_empty, html_escape, squash_whitespace
 from tidemark.functions.time import minute_text, utc_wall_clock
 from tidemark.operators.joins import latest_per_key
 from tidemark.session import materialize, ship_package, work_dir
 from tidemark.sources.files import JSON_TIMESTAMP, json_landing
-from tidemark.sources.tables import path_exists, read_table
+from tidemark.sources.store import KeyedStore
+from tidemark.sources.tables import read_table
 
 TERMS = ["bullion", "central bank", "spot metal"]
 LANGUAGE = "en"
@@ -70,7 +72,7 @@ def decode_article_lines(lines: DataFrame, text: str = "value") -> tuple[DataFra
 
     Returns ``(records, corrupt)``; ``corrupt`` keeps the raw text of lines that are neither.
     """
-    line = F.try_parse_json(text)
+    line = json_value(text)
     kind = F.schema_of_variant(line)
     values = F.when(kind.startswith("ARRAY"), F.try_variant_get(line, "$", "array<variant>")).when(kind.startswith("OBJECT"), F.array(line))
     staged = lines.withColumn("_values", values)
@@ -95,7 +97,7 @@ def prompt_for(articles: DataFrame) -> DataFrame:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Impact sentence of each reply, or why there is none (http_<status>, bad_json, no_answer)."""
     ok = F.col("http_status") == 200
-    parses = F.try_parse_json("body").isNotNull()
+    parses = json_value("body").isNotNull()
     answer = squash_whitespace(F.get_json_object("body", ANSWER_PATH))
     impact = F.when(ok & parses & (answer != ""), answer)
     error = (
@@ -180,53 +182,26 @@ def enrich(articles: DataFrame, replies: DataFrame, client_factory=None, calls_p
 
 
 def published_ts(text: Column | str) -> Column:
-    """'yyyy-MM-ddTHH:mm:ssZ' (or 'yyyy-MM-dd HH:mm:ss') as a UTC wall-clock timestamp."""
+    """'yyyy-MM-ddTHH:mm:ssZ' or 'yyyy-MM-dd HH:mm:ss' as a UTC wall-clock timestamp."""
     c = F.col(text) if isinstance(text, str) else text
-    body = F.regexp_extract(c, r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})Z?$", 0)
-    clean = F.regexp_replace(F.regexp_replace(body, "T", " "), "Z", "")
-    return F.nullif(clean, F.lit("")).try_cast("timestamp_ntz")
+    known = c.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})$")
+    return F.when(known, F.translate(c, "TZ", " ").try_cast("timestamp_ntz"))
 
 
-class ArticleStore:
-    """The keyed article store as a log of runs, resolved on read.
-
-    Each run writes only its own rows (the last write per key within the run) to
-    ``log/run=<n>``; reading takes, per (published_at, title), the row of the latest run and,
-    within it, the latest (fetched_at, response_id, position). Writes stay proportional to a
-    run, and the read is an aggregation combined map-side. ``compact`` folds the log into a
-    snapshot.
-    """
+class ArticleStore(KeyedStore):
+    """Enriched articles by publication time and title. The last write of a key wins: later runs
+    first, then later fetches, responses and positions within a run."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.root}/log") if path_exists(self.spark, f"{self.root}/log") else None
-
-    def version(self) -> int | None:
-        log = self._log()
-        return None if log is None else log.agg(F.max("run")).first()[0]
-
-    def table(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
-            return None
-        keep = ["description", "content", "source", "url", "impact", "error_class"]
-        return latest_per_key(log, STORE_KEY, ["run", "fetched_at", "response_id", "position"], keep)
+        super().__init__(spark, root, STORE_KEY, ["run", "fetched_at", "response_id", "position"])
 
     def upsert(self, enriched: DataFrame) -> int:
-        """Append one run of enriched articles (raw published_at text) to the log."""
+        """Write one run of enriched articles, whose ``published_at`` is text."""
         run = (self.version() or 0) + 1
-        keyed = enriched.withColumn("published_at", published_ts("published_at"))
-        keep = ["description", "content", "source", "url", "impact", "error_class", "fetched_at", "response_id", "position"]
-        latest = latest_per_key(keyed, STORE_KEY, ["fetched_at", "response_id", "position"], keep)
-        latest.write.parquet(f"{self.root}/log/run={run}")
+        kept = ["description", "content", "source", "url", "impact", "error_class", "fetched_at", "response_id", "position"]
+        self.append(enriched.select(published_ts("published_at").alias("published_at"), "title", F.lit(run).alias("run"), *kept), f"run-{run}")
         return run
 
-    def compact(self, snapshot_root: str) -> DataFrame:
-        self.table().write.mode("overwrite").parquet(snapshot_root)
-        return self.spark.read.parquet(snapshot_root)
-
 
 def landing_rows(flat: DataFrame) -> DataFrame:
     """Articles with their UTC fetch day as partition columns."""
@@ -353,16 +328,16 @@ def enrich_news_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_news_job(spark: SparkSession, root: str, lake_root: str, client_factory=None,
-                 calls_per_second: float = 0.2) -> ArticleStore:
+                 calls_per_second: float = 0.2, callers: int = 1) -> ArticleStore:
     """Flatten fetched pages, land them per day, read them back (corrupt lines aside), enrich
-    them and upsert the keyed store."""
+    them and upsert the keyed store. With a model client, ``callers`` tasks ask it at a time."""
     lake_root = lake_root.rstrip("/")
     land(_flat(spark, root), f"{lake_root}/landing")
     landed, corrupt = read_landed(spark, f"{lake_root}/landing")
     corrupt.write.mode("overwrite").parquet(f"{lake_root}/corrupt")
     if landed.limit(1).count() == 0:
         raise ValueError("no valid article landed")
-    enriched = enrich(landed, read_table(spark, root, "model_replies"), client_factory, calls_per_second)
+    enriched = enrich(landed, read_table(spark, root, "model_replies"), client_factory, calls_per_second, callers)
     store = ArticleStore(spark, f"{lake_root}/store")
     store.upsert(enriched)
     return store

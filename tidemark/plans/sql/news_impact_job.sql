@@ -3,7 +3,7 @@ WITH e AS (
     SELECT f.*, en.impact, en.error_class
     FROM @flatten_news_pages AS f JOIN @enrich_news_impact AS en USING (response_id, position)
 ), k AS (
-    SELECT *, CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?')
+    SELECT *, CASE WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})')
         THEN TRY_CAST(replace(replace(published_at, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS pts
     FROM e
 ), r AS (

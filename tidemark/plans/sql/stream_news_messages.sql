@@ -8,7 +8,7 @@ WITH j AS (
 ), f AS (
     SELECT msg_offset, e ->> '$.id' AS message_id, e ->> '$.title' AS title, e ->> '$.source' AS source,
         e ->> '$.description' AS description, e ->> '$.url' AS url, e ->> '$.ingestion_time' AS it,
-        CASE WHEN regexp_full_match(e ->> '$.published_at', '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?')
+        CASE WHEN regexp_full_match(e ->> '$.published_at', '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})')
              THEN TRY_CAST(replace(replace(e ->> '$.published_at', 'T', ' '), 'Z', '') AS TIMESTAMP) END AS published_at
     FROM j WHERE e IS NOT NULL
 ), v AS (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.json import bracketed, closes_alone, json_value
 from tidemark.functions.time import epoch_millis, floor_hours, utc_wall_clock
 from tidemark.operators.series import chunked_window, sequence_index, trailing_mean
 from tidemark.operators.stats import describe
@@ -29,17 +30,14 @@ PAYLOAD = T.StructType(
         T.StructField("High", T.DoubleType()),
         T.StructField("Low", T.DoubleType()),
         T.StructField("Open", T.DoubleType()),
-        T.StructField("timestamp", T.LongType()),
+        T.StructField("timestamp", T.DoubleType()),
         T.StructField("price", T.DoubleType()),
     ]
 )
 # The same struct with distinct names, so that 'Price' and 'price' never clash.
-_PAYLOAD_FIELDS = "struct<dt:string,p:double,c:double,h:double,l:double,o:double,ms:bigint,old_p:double>"
+_PAYLOAD_FIELDS = "struct<dt:string,p:double,c:double,h:double,l:double,o:double,ms:double,old_p:double>"
 
 # 'yyyy-MM-dd HH:mm:ss', optionally followed by a UTC offset.
-# One object and nothing after it; Spark's JSON functions ignore text behind the closing brace.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-WHOLE_OBJECT = rf'^\s*+\{{(?:[^"{{}}]++|{_STRING}|\{{(?:[^"{{}}]++|{_STRING})*+\}})*+\}}\s*+$'
 DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
 
@@ -48,6 +46,20 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def payload(value: Column) -> Column:
+    """The payload fields of a text that is one JSON object and nothing else, else null."""
+    one = F.when(closes_alone(value), bracketed(value))
+    # the lambda makes sure that each payload is parsed once
+    parsed = F.transform(F.array(F.from_json(one, T.ArrayType(PAYLOAD))), lambda v: F.when(F.size(v) == 1, v[0]))
+    return parsed[0].cast(_PAYLOAD_FIELDS)
+
+
+def new_shape_time(j: Column) -> Column:
+    """The tick time of the newer payload shape; null where ``Datetime`` is not such a text."""
+    text = j.getField("dt")
+    return F.when(text.rlike(DATETIME_TEXT), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+
+
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Typed ticks from topic records (``msg_key``, ``value`` and record metadata).
 
@@ -56,14 +68,11 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     """
     # Parse once, inside a generator: filters on the decoded columns are pushed down only as far
     # as the generator, so they read its output instead of parsing the payload again.
-    whole = F.when(F.col("value").rlike(WHOLE_OBJECT), F.col("value"))
-    payload = F.from_json(whole, PAYLOAD).cast(_PAYLOAD_FIELDS)
-    parsed = records.select("*", F.explode(F.array(payload)).alias("_j"))
+    parsed = records.select("*", F.explode(F.array(payload(F.col("value")))).alias("_j"))
     j = F.col("_j")
-    dt = j.getField("dt")
-    new_ts = F.when(dt.rlike(DATETIME_TEXT), F.substring(dt, 1, 19).try_cast("timestamp_ntz"))
-    is_new = dt.isNotNull()
-    tick_ts = F.when(is_new, new_ts).otherwise(epoch_millis(j.getField("ms")))
+    new_ts = new_shape_time(j)
+    is_new = new_ts.isNotNull()
+    tick_ts = F.coalesce(new_ts, epoch_millis(j.getField("ms")))
     price = F.when(is_new, j.getField("p")).otherwise(j.getField("old_p"))
     parts = {
         "tick_ts": tick_ts,
@@ -99,18 +108,21 @@ def parse_records(raw: DataFrame) -> DataFrame:
     return distinct_records(decode_ticks(raw).select(*PARSED_COLUMNS))
 
 
-def failure_reason(value: Column, tick_ts: Column, price: Column) -> Column:
-    """A short label for why a record is not a valid tick."""
-    parsed = F.try_parse_json(value)
-    return (
+def bad_records(records: DataFrame) -> DataFrame:
+    """The raw records that do not decode to a valid tick, each with a short label of why."""
+    bad = decode_ticks(records.withColumn("_raw_key", F.col("msg_key"))).where(~F.col("valid"))
+    value, j = F.col("value"), payload(F.col("value"))
+    has_time = F.coalesce(new_shape_time(j), epoch_millis(j.getField("ms"))).isNotNull()
+    has_price = F.coalesce(j.getField("p"), j.getField("old_p")).isNotNull()
+    reason = (
         F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("malformed_json"))
-        .when(~F.trim(value).startswith("{"), F.lit("not_an_object"))
-        .when(~value.rlike(WHOLE_OBJECT), F.lit("malformed_json"))
-        .when(tick_ts.isNull() & price.isNull(), F.lit("no_time_or_price"))
-        .when(tick_ts.isNull(), F.lit("bad_time"))
+        .when(json_value(value).isNull(), F.lit("malformed_json"))
+        .when(j.isNull(), F.lit("not_an_object"))
+        .when(~has_time & ~has_price, F.lit("no_time_or_price"))
+        .when(~has_time, F.lit("bad_time"))
         .otherwise(F.lit("bad_price"))
     )
+    return bad.select(*RECORD_KEY, F.col("_raw_key").alias("msg_key"), "msg_time", "value", reason.alias("reason"))
 
 
 def _ticks(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -141,27 +153,6 @@ def parse_tick_messages(spark: SparkSession, root: str) -> DataFrame:
     return parse_records(_ticks(spark, root))
 
 
-def quarantine_bad_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """The raw records that do not decode to a valid tick, with a reason label."""
-    decoded = decode_ticks(_ticks(spark, root).withColumn("_raw_key", F.col("msg_key")))
-    bad = decoded.where(~F.col("valid")).select("topic", "msg_partition", "msg_offset", "_raw_key", "msg_time", "value")
-    bad = distinct_records(bad)
-    j = F.from_json(F.col("value"), PAYLOAD).cast(_PAYLOAD_FIELDS)
-    probe_ts = F.coalesce(
-        F.when(j.getField("dt").rlike(DATETIME_TEXT), F.lit(1)), F.when(j.getField("ms").isNotNull(), F.lit(1))
-    )
-    probe_price = F.coalesce(j.getField("p"), j.getField("old_p"))
-    return bad.select(
-        "topic",
-        "msg_partition",
-        "msg_offset",
-        F.col("_raw_key").alias("msg_key"),
-        "msg_time",
-        "value",
-        failure_reason(F.col("value"), probe_ts, probe_price).alias("reason"),
-    )
-
-
 def describe_tick_prices(spark: SparkSession, root: str) -> DataFrame:
     """Exact count, mean, sample deviation, min, quartiles and max of tick prices per symbol."""
     return describe(valid_ticks(spark, root), ["symbol"], "price")

@@ -2,8 +2,8 @@
 each article by (published_at, title) in a versioned store.
 
 Each micro-batch is handled in ``foreachBatch``: its bad records go to a quarantine folder and its
-envelopes to a per-batch folder of the store, both named after the batch id, so a batch replayed
-after a restart rewrites the same files. The store resolves the latest version per key on read.
+envelopes to a run of the store, both named after the batch id, so a batch replayed after a restart
+replaces itself. The store finds the latest version per key on read.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.joins import latest_per_key
+from tidemark.functions.json import json_value
 from tidemark.plans.news import LANDED_SCHEMA, published_ts
 from tidemark.session import work_dir
-from tidemark.sources.tables import path_exists, table_path
+from tidemark.sources.store import KeyedStore
+from tidemark.sources.tables import table_path
 from tidemark.streaming.lake import file_stream
 
 KEY = ["published_at", "title"]
@@ -28,6 +29,7 @@ def parse_envelopes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     one = F.from_json("value", LANDED_SCHEMA)
     many = F.from_json("value", T.ArrayType(LANDED_SCHEMA))
     env = F.when(t.startswith("{"), one).when(t.startswith("[") & (F.size(many) == 1), many[0])
+    env = F.when(json_value("value").isNotNull(), env)
     staged = messages.withColumn("_e", env)
     has_text = F.col("_e.title").isNotNull() | F.col("_e.description").isNotNull()
     ts = published_ts(F.col("_e.published_at"))
@@ -46,55 +48,21 @@ def parse_envelopes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_e.url").alias("url"),
         F.trim(F.col("_e.ingestion_time")).try_cast("timestamp_ntz").alias("ingested_at"),
         "msg_offset",
+        "msg_time",
     )
     bad = staged.where(~ok).select("msg_offset", "msg_time", "value", reason.alias("reason"))
     return good, bad
 
 
-class ArticleVersions:
-    """The article store as a log of per-batch rows, resolved on read.
-
-    A micro-batch writes only its own rows (the latest per key within the batch) to
-    ``log/batch=<id>``, replacing that folder, so replaying a batch after a restart rewrites the
-    same rows and a write that died leaves nothing visible. Reading takes the row with the
-    greatest offset per key over the log, an aggregation combined map-side. ``compact`` folds the
-    log into a snapshot so reads stay short.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _log(self) -> DataFrame | None:
-        return self.spark.read.parquet(f"{self.root}/log") if path_exists(self.spark, f"{self.root}/log") else None
-
-    def committed(self) -> list[int]:
-        log = self._log()
-        return [] if log is None else [r[0] for r in log.select("batch").distinct().collect()]
-
-    def current(self) -> DataFrame | None:
-        log = self._log()
-        if log is None:
-            return None
-        return latest_per_key(log.drop("batch"), KEY, ["msg_offset"], [c for c in STORE_COLUMNS if c not in KEY])
-
-    def merge_batch(self, envelopes: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(envelopes, KEY, ["msg_offset"], [c for c in STORE_COLUMNS if c not in KEY])
-        latest.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
-
-    def compact(self, snapshot_root: str) -> DataFrame:
-        """Write the resolved store to ``snapshot_root`` and return it."""
-        self.current().write.mode("overwrite").parquet(snapshot_root)
-        return self.spark.read.parquet(snapshot_root)
-
-
 def start_news_consumer(spark: SparkSession, messages: DataFrame, store_root: str, quarantine_root: str,
                         checkpoint: str, available_now: bool = False):
-    store = ArticleVersions(spark, store_root)
+    """Start the consumer; returns the running query and the store it writes."""
+    store = KeyedStore(spark, store_root, KEY, ["msg_offset"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, bad = parse_envelopes(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine_root.rstrip('/')}/batch={batch_id}")
-        store.merge_batch(good, batch_id)
+        store.append(good, f"batch-{batch_id}")
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -108,4 +76,4 @@ def stream_news_messages(spark: SparkSession, root: str) -> DataFrame:
     query, store = start_news_consumer(spark, messages, f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint",
                                        available_now=True)
     query.awaitTermination()
-    return store.current().select(*STORE_COLUMNS)
+    return store.table().select(*STORE_COLUMNS)
