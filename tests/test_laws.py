@@ -197,7 +197,7 @@ def test_plans_keep_python_out_of_tick_windows_and_prune_partitions(spark, sf001
 def test_trend_models_report_held_out_accuracy_and_score_the_latest_sequence(spark, sf001):
     from tidemark.plans import trend
 
-    pipe = trend.TrendPipeline(spark, sf001)
+    pipe = trend.trend_pipeline(spark, sf001)
     fits = {r.symbol: r for r in trend.fit_classifiers(pipe.split, pipe.weights).collect()}
     split = pipe.split.groupBy("symbol").pivot("split", ["train", "validation", "test"]).count().collect()
     for r in split:

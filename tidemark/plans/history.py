@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import date_key, day_start
-from tidemark.sources.tables import read_table
+from tidemark.session import work_dir
+from tidemark.sources.files import record_run
+from tidemark.sources.tables import path_exists, read_table
 
 TODAY = dt.date(2025, 7, 1)
 BACKFILL_DAYS = 365
 MINUTES_PER_DAY = 1440
 PROXY_FACTOR = 10.0
 BATCH_ROWS = 50_000
+NIGHTLY_RUNS = [dt.date(2025, 5, 30), dt.date(2025, 6, 13), dt.date(2025, 6, 30)]
 MINUTE_COLUMNS = ["symbol", "datetime", "open_price", "high_price", "low_price", "close_price", "volume"]
 
 
@@ -102,12 +105,39 @@ def append_table(df: DataFrame, path: str, batch_rows: int = BATCH_ROWS) -> None
     df.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(path)
 
 
+def load_new_days(daily: DataFrame, path: str, run_day: dt.date) -> None:
+    """Append the days up to ``run_day`` that the stored daily history lacks.
+
+    Per symbol, these are all days after the last one that earlier runs stored. The rows of a run have
+    a partition of their own (``loaded_on``), so a run that broke off or is repeated replaces its own
+    rows and nothing else.
+    """
+    day = F.col("bar_date").cast("date")
+    new = daily.where(day <= F.lit(run_day))
+    if path_exists(daily.sparkSession, path):
+        stored = daily.sparkSession.read.parquet(path).where(F.col("loaded_on") < F.lit(run_day))
+        last = stored.groupBy("symbol").agg(F.max("date").alias("_last"))
+        new = new.join(last, "symbol", "left").where(F.col("_last").isNull() | (day > F.col("_last")))
+    (
+        daily_history(new).withColumn("loaded_on", F.lit(run_day)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("loaded_on").parquet(path)
+    )
+
+
 # ------------------------------------------------------------------ jobs over the raw tables
 
 
 def backfill_daily_history(spark: SparkSession, root: str) -> DataFrame:
-    """Vendor daily bars as the daily history table."""
-    return daily_history(read_table(spark, root, "daily_bars"))
+    """Append the vendor's daily bars to the stored daily history; returns the appended rows."""
+    return record_run(daily_history(read_table(spark, root, "daily_bars")), "daily_history")
+
+
+def nightly_history_load(spark: SparkSession, root: str, run_days: list[dt.date] | None = None) -> DataFrame:
+    """The stored daily history after three nightly loads, each adding only the days it lacked."""
+    path = f"{work_dir(spark, 'nightly-history')}/daily"
+    for run_day in run_days or NIGHTLY_RUNS:
+        load_new_days(read_table(spark, root, "daily_bars"), path, run_day)
+    return spark.read.parquet(path)
 
 
 def backfill_range(spark: SparkSession, root: str, today: dt.date = TODAY) -> DataFrame:
@@ -122,16 +152,23 @@ def upsample_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_minute_history(spark: SparkSession, root: str) -> DataFrame:
-    """Synthetic and real minutes unioned into the minute history table."""
-    return minute_history(read_table(spark, root, "daily_bars"), read_table(spark, root, "minute_bars"))
+    """Append synthetic and real minutes to the stored minute history; returns the appended rows.
+
+    How many of them repeat a timestamp of their symbol is appended to ``minute_history_repeats``.
+    """
+    minutes = minute_history(read_table(spark, root, "daily_bars"), read_table(spark, root, "minute_bars"))
+    stored = record_run(minutes, "minute_history")
+    record_run(duplicate_counts(stored, ["symbol"], "datetime"), "minute_history_repeats")
+    return stored
 
 
 def backfill_job(spark: SparkSession, root: str, history_root: str) -> DataFrame:
     """Append the daily and minute history tables under ``history_root`` and return the
     duplicate count per minute timestamp of the minute history."""
     history_root = history_root.rstrip("/")
-    append_table(backfill_daily_history(spark, root), f"{history_root}/daily")
-    append_table(backfill_minute_history(spark, root), f"{history_root}/minute")
+    daily, minutes = read_table(spark, root, "daily_bars"), read_table(spark, root, "minute_bars")
+    append_table(daily_history(daily), f"{history_root}/daily")
+    append_table(minute_history(daily, minutes), f"{history_root}/minute")
     stored = spark.read.parquet(f"{history_root}/minute")
     return duplicate_counts(stored, ["symbol"], "datetime")
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import calendar_parts, floor_hours, month_start, wall_clock, wall_clock_literal
 from tidemark.operators.timeseries import calendar_spine, change_from_first, forward_fill, interpolate_linear
+from tidemark.session import work_dir
+from tidemark.sources.files import csv_snapshot, parquet_snapshot
 from tidemark.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 5, 20)
@@ -176,6 +178,17 @@ class FactBuild:
         self.grid = market_grid(index_4h, rates, self.as_of, index_symbol, rate_code)
         self.fact = fact_prices(self.bars, self.grid, self.as_of)
 
+    def write(self, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Write the fact and its date and market dimensions under the run date, replacing that run,
+        and return them as stored. Fails when no row survived."""
+        spark = self.fact.sparkSession
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            return spark.read.parquet(parquet_snapshot(df, f"{root.rstrip('/')}/{name}", self.as_of))
+
+        fact = check_fact(stored(self.fact, "fact"))
+        return fact, stored(dim_date(fact), "dim_date"), stored(dim_market(fact, self.grid), "dim_market")
+
     def dim_date(self) -> DataFrame:
         return dim_date(self.fact)
 
@@ -187,8 +200,10 @@ class FactBuild:
 
 
 def normalize_asset_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Typed asset bars, one row per landed snapshot row."""
-    return normalize_bars(read_table(spark, root, "bar_snapshots"))
+    """Typed asset bars, one row per landed snapshot row; also written as headed CSV per run date."""
+    typed = normalize_bars(read_table(spark, root, "bar_snapshots"))
+    csv_snapshot(typed, f"{work_dir(spark, 'asset-bars')}/typed")
+    return typed
 
 
 def latest_asset_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -207,8 +222,8 @@ def select_rate_snapshot(spark: SparkSession, root: str, as_of: dt.date | str =
 
 
 def build_fact_prices(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """The aligned, gap-filled fact for one run date."""
-    return FactBuild(spark, root, as_of).fact
+    """The aligned, gap-filled fact for one run date, written with its dimensions under that date."""
+    return FactBuild(spark, root, as_of).write(work_dir(spark, "fact"))[0]
 
 
 def build_dim_date(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

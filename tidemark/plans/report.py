@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import wall_clock_literal
-from tidemark.plans.market import FactBuild, check_fact, dim_date, dim_market, normalize_bars
+from tidemark.plans.market import FactBuild, normalize_bars
 from tidemark.operators.stats import correlation_matrix as pairwise_correlations
 from tidemark.operators.timeseries import candles
 from tidemark.session import materialize, work_dir
-from tidemark.sources.files import csv_snapshot, file_profile, parquet_snapshot
+from tidemark.sources.files import csv_snapshot, file_profile
 from tidemark.sources.store import StarStore
 from tidemark.sources.tables import read_table, table_path
 
@@ -116,9 +116,7 @@ def load_runs(spark: SparkSession, root: str, store_root: str, run_dates: list[d
     """Build the fact and dimensions for each run date in turn and upsert them."""
     store = StarStore(spark, store_root)
     for run_date in run_dates:
-        build = FactBuild(spark, root, run_date)
-        fact = materialize(check_fact(build.fact), "fact-run")
-        store.upsert(fact, dim_date(fact), dim_market(fact, build.grid))
+        store.upsert(*FactBuild(spark, root, run_date).write(work_dir(spark, "fact")))
     return store
 
 
@@ -140,23 +138,23 @@ def star_report_join(spark: SparkSession, root: str) -> DataFrame:
     return star_join(load_runs(spark, root, work_dir(spark, "star"), RUN_DATES))
 
 
-def etl_run(spark: SparkSession, root: str, lake_root: str, as_of: dt.date) -> StarStore:
-    """The whole batch job for one run date.
+def land_feeds(spark: SparkSession, root: str, landing: str, as_of: dt.date) -> None:
+    """Land the raw feeds of a run as headed CSV per run date: the day's asset bars, and of the index
+    bars and policy rates the latest snapshot taken by then."""
+    csv_snapshot(normalize_bars(read_table(spark, root, "bar_snapshots").where(F.col("run_date") == F.lit(as_of))), f"{landing}/asset_bars")
+    for feed in ("index_bars", "policy_rates"):
+        taken = read_table(spark, root, feed).where(F.col("run_date") <= F.lit(as_of))
+        latest = taken.agg(F.max("run_date")).first()[0]
+        csv_snapshot(taken.where(F.col("run_date") == F.lit(latest)), f"{landing}/{feed}")
 
-    Lands the typed asset bars as headed CSV per run date, writes the fact and dimensions as
-    Parquet under the run date, and upserts them into the star store.
-    """
+
+def etl_run(spark: SparkSession, root: str, lake_root: str, as_of: dt.date) -> StarStore:
+    """The whole batch job for one run date: land the raw feeds, write the fact and dimensions under
+    the run date, and upsert them into the star store."""
     lake_root = lake_root.rstrip("/")
-    typed = normalize_bars(read_table(spark, root, "bar_snapshots").where(F.col("run_date") == F.lit(as_of)))
-    csv_snapshot(typed, f"{lake_root}/raw/asset_bars")
-    build = FactBuild(spark, root, as_of)
-    fact = materialize(check_fact(build.fact), "fact-run")
-    dim_date_df, dim_market_df = dim_date(fact), dim_market(fact, build.grid)
-    parquet_snapshot(fact, f"{lake_root}/processed/fact", as_of)
-    parquet_snapshot(dim_date_df, f"{lake_root}/processed/dim_date", as_of)
-    parquet_snapshot(dim_market_df, f"{lake_root}/processed/dim_market", as_of)
+    land_feeds(spark, root, f"{lake_root}/raw", as_of)
     store = StarStore(spark, f"{lake_root}/star")
-    store.upsert(fact, dim_date_df, dim_market_df)
+    store.upsert(*FactBuild(spark, root, as_of).write(f"{lake_root}/processed"))
     return store
 
 

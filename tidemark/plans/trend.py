@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import month_shift, month_start
 from tidemark.operators.models import fit_logistic, predict_logistic
-from tidemark.plans.history import daily_history
+from tidemark.plans.history import backfill_daily_history, daily_history
 from tidemark.plans.runs import saved_models
 from tidemark.session import materialize, ship_package, work_dir
+from tidemark.sources.files import record_run
 from tidemark.sources.tables import read_table
 
 FEATURES = ["open_price", "close_price", "volume", "close_price_ma3", "volume_ma3", "close_price_volatility"]
@@ -29,11 +30,20 @@ AS_OF = dt.date(2025, 6, 30)
 
 def monthly_means(history: DataFrame) -> DataFrame:
     """Monthly means with 3-month averages and volatility; nulls filled by the symbol mean."""
-    monthly = history.groupBy("symbol", month_start("datetime").alias("year_month")).agg(
+    return roll_months(raw_months(history))
+
+
+def raw_months(history: DataFrame) -> DataFrame:
+    """Monthly means of open, close and volume."""
+    return history.groupBy("symbol", month_start("datetime").alias("year_month")).agg(
         F.avg("open_price").alias("open_price"),
         F.avg("close_price").alias("close_price"),
         F.avg("volume").alias("volume"),
     )
+
+
+def roll_months(monthly: DataFrame) -> DataFrame:
+    """Add 3-month averages and volatility, and fill nulls by the symbol's mean over all given months."""
     w3 = Window.partitionBy("symbol").orderBy("year_month").rowsBetween(-2, 0)
     rolled = monthly.withColumns(
         {
@@ -190,11 +200,10 @@ def score_next(latest: DataFrame, models: DataFrame, as_of: dt.date) -> DataFram
 
 
 class TrendPipeline:
-    """The chain from daily bars to scaled sequences, split and weights."""
+    """The chain from monthly means to scaled sequences, split and weights."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        history = daily_history(read_table(spark, root, "daily_bars"))
-        self.monthly = monthly_means(history)
+    def __init__(self, monthly: DataFrame):
+        self.monthly = monthly
         self.labelled = label_trend(self.monthly)
         self.bounds = scale_bounds(self.labelled)
         self.scaled = apply_scaling(self.labelled, self.bounds).select("symbol", "year_month", "features", "trend")
@@ -203,51 +212,81 @@ class TrendPipeline:
         self.weights = balanced_weights(self.split)
 
 
+def trend_pipeline(spark: SparkSession, root: str) -> TrendPipeline:
+    return TrendPipeline(monthly_means(daily_history(read_table(spark, root, "daily_bars"))))
+
+
+def backtest(history: DataFrame) -> DataFrame:
+    """The trend prediction made at the end of every month, each from the months up to then alone.
+
+    Every run is a series of its own, named by run month and symbol, that holds a copy of the months it
+    may see; the whole chain from gap filling to scoring then works on runs as it does on symbols. The
+    copies are monthly rows, so their number is bounded by the calendar and not by the prices.
+    """
+    months = materialize(raw_months(history), "monthly-means")
+    runs = months.select("symbol", F.col("year_month").alias("run_month"))
+    name = F.concat(F.date_format(F.col("run_month").cast("date"), "yyyy-MM-dd"), "symbol").alias("symbol")
+    seen = months.join(runs, "symbol").where(F.col("year_month") <= F.col("run_month"))
+    # Written once: the chain reads these rows many times.
+    pipe = TrendPipeline(materialize(roll_months(seen.select(name, "year_month", "open_price", "close_price", "volume")), "months-by-run"))
+    split = materialize(pipe.split, "sequences-by-run")
+    models = fit_classifiers(split, balanced_weights(split))
+    scored = score_next(last_sequences(pipe.scaled), models.where("train_rows > 0"), AS_OF).join(models.select("symbol", "train_rows"), "symbol")
+
+    following = F.lead("close_price").over(Window.partitionBy("symbol").orderBy("year_month"))
+    came = F.when(following > F.col("close_price"), "up").when(following.isNotNull(), "down")
+    actual = months.select("symbol", F.col("year_month").cast("date").alias("run_month"), came.alias("actual_trend"))
+    found = scored.withColumns({"run_month": F.substring("symbol", 1, 10).cast("date"), "symbol": F.expr("substring(symbol, 11)")})
+    return found.join(actual, ["symbol", "run_month"]).select(
+        "symbol", "run_month", month_shift("run_month", 1).alias("prediction_date"), "train_rows", "trend_probability", "predicted_trend", "actual_trend"
+    )
+
+
 # ------------------------------------------------------------------ jobs over the raw tables
 
 
 def monthly_features(spark: SparkSession, root: str) -> DataFrame:
     """Monthly means of the daily history with 3-month averages and volatility."""
-    return TrendPipeline(spark, root).monthly
+    return trend_pipeline(spark, root).monthly
 
 
 def trend_labels(spark: SparkSession, root: str) -> DataFrame:
     """Each month labelled up (1) or down (0) by the next month's mean close."""
-    return TrendPipeline(spark, root).labelled
+    return trend_pipeline(spark, root).labelled
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Share of up and down months per symbol."""
-    labelled = TrendPipeline(spark, root).labelled
+    labelled = trend_pipeline(spark, root).labelled
     counts = labelled.groupBy("symbol", "trend").agg(F.count(F.lit(1)).alias("months"))
     return counts.withColumn("share", F.col("months") / F.sum("months").over(Window.partitionBy("symbol")))
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """The six monthly features of each symbol scaled to [0, 1]."""
-    return TrendPipeline(spark, root).scaled
+    return trend_pipeline(spark, root).scaled
 
 
 def sliding_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Six-month windows of scaled features labelled with the following month's trend."""
-    return TrendPipeline(spark, root).sequences
+    return trend_pipeline(spark, root).sequences
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's sequences split by time into train, validation and test."""
-    return TrendPipeline(spark, root).split.select("symbol", "end_month", "split")
+    return trend_pipeline(spark, root).split.select("symbol", "end_month", "split")
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Balanced class weights per symbol from the training sequences."""
-    return TrendPipeline(spark, root).weights
+    return trend_pipeline(spark, root).weights
 
 
 def train_models(spark: SparkSession, root: str, model_root: str, runs_path: str) -> DataFrame:
     """Fit, save each model with its scaling bounds under a timestamped folder, and append a run
     row per symbol. Symbols without a training sequence are listed beside the models; the job fails
     when no symbol has one."""
-    pipe = TrendPipeline(spark, root)
+    pipe = trend_pipeline(spark, root)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     run_id = F.md5(F.concat_ws("|", F.lit(stamp), "symbol"))
     fits = materialize(fit_classifiers(pipe.split, pipe.weights).withColumn("run_id", run_id), "trend-fits")
@@ -278,7 +317,7 @@ def train_trend_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_sequence(spark: SparkSession, root: str) -> DataFrame:
     """The last six scaled months of each symbol, the input of the next prediction."""
-    return last_sequences(TrendPipeline(spark, root).scaled)
+    return last_sequences(trend_pipeline(spark, root).scaled)
 
 
 def train_and_load(spark: SparkSession, root: str, base: str) -> DataFrame:
@@ -292,11 +331,10 @@ def predict_next_trend(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -
     call to the predictions table."""
     base = work_dir(spark, "predictions")
     models = train_and_load(spark, root, base)
-    labelled = TrendPipeline(spark, root).labelled
+    labelled = trend_pipeline(spark, root).labelled
     bounds = models.select("symbol", *[f"{c}_{end}" for end in ("min", "max") for c in FEATURES])
     predictions = score_next(last_sequences(apply_scaling(labelled, bounds)), models, as_of)
-    predictions.write.mode("append").parquet(f"{base}/calls")
-    return spark.read.parquet(f"{base}/calls")
+    return record_run(predictions, "trend_predictions")
 
 
 def trend_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -304,3 +342,11 @@ def trend_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     models = train_and_load(spark, root, work_dir(spark, "trend"))
     bounds = [F.array(*[f"{c}_{end}" for c in FEATURES]).alias(f"feature_{end}") for end in ("min", "max")]
     return models.select("symbol", *bounds, "coefficients", "intercept")
+
+
+def backtest_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly trend job replayed over the stored history, each run against what came after it.
+
+    The predictions are appended to the ``trend_backtests`` table.
+    """
+    return record_run(backtest(backfill_daily_history(spark, root)), "trend_backtests")

@@ -4,11 +4,14 @@ per day, and a profile of landed files."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import checkpoint_root
+
 
 def csv_snapshot(df: DataFrame, root: str, partition: str = "run_date") -> None:
     """Write headed CSV, one folder per value of ``partition``; reruns replace only those folders."""
@@ -107,10 +110,26 @@ def table_scan(spark: SparkSession, table: str, columns: list[str], jdbc: dict[s
     return spark.read.format("jdbc").options(dbtable=table, **jdbc).load().select(*columns)
 
 
-def table_append(df: DataFrame, table: str, batch_rows: int = 50_000, jdbc: dict[str, str] | None = None) -> None:
-    """Append to a catalog table (created when absent) or, with ``jdbc`` options, to a database
-    table in batches of ``batch_rows``; no key check is made."""
-    if jdbc is None:
-        df.write.mode("append").option("maxRecordsPerFile", batch_rows).saveAsTable(table)
-    else:
+def table_append(df: DataFrame, table: str, path: str | None = None, batch_rows: int = 50_000,
+                 jdbc: dict[str, str] | None = None) -> None:
+    """Append to a catalog table, which the first call creates (over the Parquet files under ``path``,
+    if given), or, with ``jdbc`` options, to a database table in batches of ``batch_rows``. No key
+    check is made."""
+    if jdbc is not None:
         df.write.format("jdbc").mode("append").options(dbtable=table, batchsize=str(batch_rows), **jdbc).save()
+        return
+    catalog = df.sparkSession.catalog
+    if path is not None and not catalog.tableExists(table):
+        catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    df.write.mode("append").format("parquet").saveAsTable(table)
+
+
+def record_run(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to a stored table as one run and return the rows of this run, as stored.
+
+    The table lies in the session's shared folder and keeps the rows of all runs, also those of
+    earlier sessions; ``run_id`` tells them apart.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    table_append(df.withColumn("run_id", F.lit(run)), table, f"{checkpoint_root(spark)}/tidemark/tables/{table}")
+    return table_scan(spark, table, [*df.columns, "run_id"]).where(F.col("run_id") == run).select(*df.columns)
