@@ -99,15 +99,21 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def leaders_of(left: DataFrame, number: int) -> DataFrame:
-    """The first sets of each group; every task passes on no more than ``number`` of a group."""
-    place = F.row_number().over(Window.partitionBy("group").orderBy("v"))
+    """The sets of each group that are in most groups; every task passes on no more than ``number`` of a group.
+
+    Copies of a text share many groups. Led by the same few of them, they are compared with those
+    alone, and not with another one for each group.
+    """
+    often = left.groupBy("v").agg(F.count("*").alias("often"))
+    left = left.join(often, "v")
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("often"), "v"))
     return left.withColumn("place", place).where(F.col("place") <= number).select("group", "v", "n", "component")
 
 
 def candidates(left: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
     """The sets ``a`` and leaders ``b`` of their groups that may be similar and aren't connected yet."""
     close = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
-    pairs = left.join(leaders.toDF("group", "w", "m", "other"), "group").where("v > w AND component != other").where(close)
+    pairs = left.join(leaders.toDF("group", "w", "m", "other"), "group").where("v != w AND component != other").where(close)
     return pairs.select(F.col("v").alias("a"), F.col("w").alias("b"))
 
 
