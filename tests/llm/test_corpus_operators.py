@@ -215,7 +215,7 @@ def test_packing_loses_no_token_and_limits_are_best(docs):
 
 
 def test_search_matches_scores_of_all_documents(docs, texts):
-    terms = {i: Counter(search.terms_of((t or "").encode())) for i, t in texts.items()}
+    terms = {i: search.term_counts((t or "").encode()) for i, t in texts.items()}
     holders = Counter(t for c in terms.values() for t in c)
     mean = sum(sum(c.values()) for c in terms.values()) / len(terms)
     weight = {t: math.log(1 + (len(terms) - n + 0.5) / (n + 0.5)) for t, n in holders.items()}
@@ -231,6 +231,27 @@ def test_search_matches_scores_of_all_documents(docs, texts):
         assert [found.get(query, {}).get(n + 1) for n in range(3)] == [*[i for _, i in sorted(scores)[:3]], None, None, None][:3]
 
 
+def test_search_skips_blocks_that_cannot_reach_the_best():
+    draw = random.Random(8)
+    common, rare = [f"c{i}" for i in range(40)], [f"r{i}" for i in range(4_000)]
+    texts = [" ".join(draw.choices(common, k=draw.randint(2, 90)) + draw.choices(rare, k=6)).encode() for _ in range(1_500)]
+    texts += [text + b" more" for text in texts[:300:20] for _ in range(4)]
+    weights = {word.encode(): 0.1 if word in common else 5.0 for word in [*common, *rare]}
+    asked = range(0, 300, 20)
+    queries = search.Queries.of((i, {t: weights[t] for t in search.term_counts(texts[i])}) for i in asked)
+    shard, best = search.Shard(list(range(len(texts))), texts, 50, queries), [[] for _ in asked]
+    read = shard.search(4, best)
+    assert read < 0.5 * shard.blocks * len(best)
+    for i, found in zip(asked, best):
+        scores = []
+        for j, text in enumerate(texts):
+            counts = search.term_counts(text)
+            norm = 1.2 * (0.25 + 0.75 * counts.total() / 50)
+            score = sum(weights[t] * counts[t] * 2.2 / (counts[t] + norm) for t in search.term_counts(texts[i]) if t in counts)
+            scores.append((-round(score, 9), j))
+        assert [j for _, j in found] == [j for _, j in sorted(scores) if j != i][:4]
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
