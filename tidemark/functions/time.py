@@ -16,6 +16,9 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # A date, optionally followed by a time, optionally followed by a UTC offset or Z.
 _WALL_CLOCK = r"^(\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?)\s*(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
 
+# The UTC offset, at most 18 hours, behind a time.
+_ZONED = r"^\S+[ T]\d{2}:\d{2}[^ +Z-]*\s*(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?|[+-]18(?::?00)?)$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,6 +34,16 @@ def wall_clock(text: Column | str) -> Column:
     return F.nullif(body, F.lit("")).try_cast("timestamp_ntz")
 
 
+def zoned_instant(text: Column | str) -> Column:
+    """The instant (``timestamp``) of date and time text with a UTC offset or Z; null for any other text."""
+    zone = F.regexp_extract(F.trim(_col(text)), _ZONED, 1)
+    digits = F.rpad(F.regexp_replace(zone, "[^0-9]", ""), 4, "0")
+    minutes = F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    local = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), wall_clock(text))
+    return F.when(zone != "", F.timestamp_micros(local - ahead.cast("bigint") * 60_000_000))
+
+
 def floor_hours(ts: Column | str, hours: int = 4) -> Column:
     """Floor a wall-clock timestamp to the start of its ``hours``-hour block of the day."""
     t = _col(ts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import calendar_parts, floor_hours, month_start, wall_clock, wall_clock_literal
@@ -40,8 +40,8 @@ def grid_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 # ------------------------------------------------------------------ typed inputs
 
 
-def normalize_bars(snapshots: DataFrame) -> DataFrame:
-    """Type landed asset bars: wall-clock bar time, 4-hour slot, zero-filled volume."""
+def normalize_bars(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """Type landed asset bars: wall-clock bar time, 4-hour slot, zero-filled volume, and ``more`` columns."""
     bar_ts = wall_clock("raw_date")
     return snapshots.select(
         "run_date",
@@ -53,25 +53,26 @@ def normalize_bars(snapshots: DataFrame) -> DataFrame:
         "close_price",
         F.coalesce(F.col("volume"), F.lit(0)).cast("bigint").alias("volume"),
         F.trim("ingestion_timestamp").try_cast("timestamp_ntz").alias("ingested_at"),
+        *more,
     )
 
 
-def latest_bars(typed: DataFrame) -> DataFrame:
-    """One current bar per ticker and slot: greatest run_date, then ingestion time, then values.
+def latest_bars(typed: DataFrame, slot: str = "slot_ts") -> DataFrame:
+    """One current bar per ticker and ``slot``: greatest run_date, then ingestion time, then values.
 
     One grouped aggregation: the winner is the maximum of an ordered struct (nulls lowest) and
     ``versions`` counts distinct (run_date, close_price) pairs, so a hot key is combined
     map-side and never sorted in one task.
     """
-    slotted = typed.where(F.col("slot_ts").isNotNull())
+    slotted = typed.where(F.col(slot).isNotNull())
     order = ["run_date", "ingested_at", "close_price", "open_price", "volume"]
     best = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], "open_price", "close_price",
                           "volume", "run_date"))
-    agg = slotted.groupBy("ticker_symbol", "slot_ts").agg(
+    agg = slotted.groupBy("ticker_symbol", slot).agg(
         best.alias("_b"), F.count_distinct(F.struct("run_date", "close_price")).alias("versions")
     )
     return agg.select(
-        "ticker_symbol", "slot_ts", F.col("_b.open_price").alias("open_price"), F.col("_b.close_price").alias("price"),
+        "ticker_symbol", slot, F.col("_b.open_price").alias("open_price"), F.col("_b.close_price").alias("price"),
         F.col("_b.volume").alias("volume"), F.col("_b.run_date").alias("run_date"), "versions",
     )
 

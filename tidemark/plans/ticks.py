@@ -232,12 +232,13 @@ def month_ticks(ticks: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows: int | None = None,
-               keep_position: bool = False, need_target: bool = True) -> DataFrame:
+               keep_position: bool = False, need_target: bool = True, order: list[str] = TICK_ORDER) -> DataFrame:
     """Per symbol, the ``lags`` previous prices (lag 1 first) and the price ``horizon`` ticks
     ahead of every tick; ticks lacking any of them are dropped. Without ``need_target``, ticks
-    whose price ahead has not come yet stay, with a null."""
-    cols = ticks.select("symbol", "tick_ts", "msg_offset", "msg_partition", "topic", "price")
-    numbered = sequence_index(cols, ["symbol"], TICK_ORDER, tick_order_buckets(), name="pos", count_name="n")
+    whose price ahead has not come yet stay, with a null. ``order`` begins with ``tick_ts``; its
+    first two columns are returned."""
+    cols = ticks.select("symbol", *order, "price")
+    numbered = sequence_index(cols, ["symbol"], order, tick_order_buckets(), name="pos", count_name="n")
 
     def shifted(frame: DataFrame, w: Window) -> DataFrame:
         return frame.withColumns(
@@ -253,7 +254,7 @@ def lag_matrix(ticks: DataFrame, lags: int = 30, horizon: int = 30, chunk_rows:
     if need_target:
         complete &= F.col("pos") + horizon <= F.col("n") - 1
     extra = ["pos"] if keep_position else []
-    return out.where(complete).select("symbol", "tick_ts", "msg_offset", "lags", "target", *extra)
+    return out.where(complete).select("symbol", *order[:2], "lags", "target", *extra)
 
 
 def lag_features(spark: SparkSession, root: str, year: int = 2025, month: int = 5, lags: int = 30,
