@@ -231,6 +231,18 @@ def test_search_matches_scores_of_all_documents(docs, texts):
         assert [found.get(query, {}).get(n + 1) for n in range(3)] == [*[i for _, i in sorted(scores)[:3]], None, None, None][:3]
 
 
+def test_spans_with_one_start_follow_the_order_of_kinds(spark):
+    # an address that begins with a card number, and an unknown reference; both made up for the test
+    text = "4111111111111111@x.com and ref AB-12345 here"
+    found = personal.find_personal(spark.createDataFrame([(text,)], "text string")).first()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("email", 0, 22), ("card", 0, 16)]
+
+
+def test_texts_without_letters_have_no_language():
+    model = language.LanguageModel(["aa"], {}, {}, 3)
+    assert [model.predict(t.encode())[0] for t in ("½ ² ① Ⅷ 12", "", "½ a")] == ["und", "und", "aa"]
+
+
 def test_search_skips_blocks_that_cannot_reach_the_best():
     draw = random.Random(8)
     common, rare = [f"c{i}" for i in range(40)], [f"r{i}" for i in range(4_000)]

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class LanguageModel:
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability, by the mean score of a word."""
         words = words_of(text or b"")
-        if not words:
+        if not any(map(str.isalpha, chain.from_iterable(words))):  # fractions and the like are no letters
             return UNKNOWN, 0.0
         memo = self.memo
         if len(memo) > 300_000:  # forgets what it can score again

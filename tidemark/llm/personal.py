@@ -159,6 +159,13 @@ def find_personal(docs: DataFrame, text: str = "text", keep: list[str] | None =
     return add_learned(described, best).select("_row.*", "by_form", "spans")
 
 
+def in_order(spans: F.Column) -> F.Column:
+    """Spans by start, then by the order of ``KINDS``."""
+    kinds = F.array(*map(F.lit, KINDS))
+    placed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["end"], s["kind"].alias("kind")))
+    return F.transform(F.array_sort(placed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+
 def add_learned(described: DataFrame, patterns: DataFrame) -> DataFrame:
     """Add to ``by_form`` the strings without a known form that one of ``patterns`` surrounds."""
     free = F.expr("filter(strings, s -> s.kind IS NULL)")
@@ -171,7 +178,7 @@ def add_learned(described: DataFrame, patterns: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("s.start", "s.end", F.col("learned").alias("kind"))).alias("more"))
     )
     none = described.where(F.size(free) == 0).withColumn("spans", F.col("by_form")).select("_row", "by_form", "spans")
-    both = F.array_sort(F.concat("by_form", F.coalesce("more", F.expr(f"CAST(array() AS array<{_SPAN}>)"))))
+    both = in_order(F.concat("by_form", F.coalesce("more", F.expr(f"CAST(array() AS array<{_SPAN}>)"))))
     return none.unionByName(some.join(matched, "_place", "left").select("_row", "by_form", both.alias("spans")))
 
 
