@@ -101,7 +101,8 @@ def test_language_model_is_normalised_and_beats_frequencies(spark, docs, texts):
         assert found[i]["train_tokens"] == total and math.isclose(found[i]["base_score"], base, rel_tol=1e-9)
     words = language_model.build_vocabulary(spark.createDataFrame([(f"w{i}".encode(), 5000 - i) for i in range(3000)], "token binary, times long"), 2500)
     model, every = language_model.LogBilinear.start(words), np.arange(len(words.counts))
-    model.units += np.random.default_rng(1).normal(0, 0.3, model.units.shape).astype(np.float32)
+    for vectors in model.tables():
+        vectors += np.random.default_rng(1).normal(0, 0.3, vectors.shape).astype(np.float32)
     logs = model.log_probabilities(np.full(len(every), 3), np.full(len(every), 700), every, words)
     assert math.isclose(np.exp(logs).sum(), 1, rel_tol=1e-4)
 

@@ -14,9 +14,11 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,13 @@ _CLASSES = _ENDINGS + sum(n for _, n in _BANDS)
 _WIDTH = 32
 _BATCH = 4_096
 _SCORED = 1_024  # scores of so many tokens stay in the processor's cache
+_GUESSED = 65_536  # tokens whose expected vectors are in memory at once
+_MOST = 80.0  # no score is higher, so that its power stays a number
 _NOISE = 64
-_INNER_NOISE = 4
-_PARTS = 16
+_INNER_NOISE = 2
+_RATE = 0.3
+_PARTS = 64  # of a model that travels
+_FAN_IN = 64  # tasks whose models are added up first
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -88,88 +94,119 @@ class Vocabulary:
 
 @dataclass
 class LogBilinear:
-    """For each unit two context vectors, an output vector and a bias; for each class the last two."""
+    """Vectors of the units as near and far context and as output within their class, and of the classes as output.
 
-    units: np.ndarray
-    outputs: np.ndarray
+    The last number of an output vector is its bias.
+    """
+
+    near: np.ndarray
+    far: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
 
     @classmethod
     def start(cls, words: Vocabulary, seed: int = 5) -> LogBilinear:
-        draw = np.random.default_rng(seed)
-        units = draw.normal(0, 0.1, (len(words.counts), 3 * _WIDTH + 1)).astype(np.float32)
-        outputs = draw.normal(0, 0.1, (_CLASSES, _WIDTH + 1)).astype(np.float32)
-        units[:, 2 * _WIDTH : -1] = 0
-        units[:, -1] = np.log(np.maximum(words.counts, 1) / words.class_counts[words.classes])
-        outputs[:, -1] = np.log(words.class_counts / words.class_counts.sum())
-        return cls(units, outputs)
+        draw, size = np.random.default_rng(seed), len(words.counts)
+        near, far, outer = (draw.standard_normal((n, _WIDTH), np.float32) for n in (size, size, _CLASSES))
+        for vectors in (near, far, outer):
+            vectors *= 0.1
+        inner = np.zeros((size, _WIDTH + 1), np.float32)
+        inner[:, -1] = np.log(np.maximum(words.counts, 1) / words.class_counts[words.classes])
+        bias = np.log(words.class_counts / words.class_counts.sum()).astype(np.float32)
+        return cls(near, far, inner, np.hstack([outer, bias[:, None]]))
+
+    def tables(self) -> tuple[np.ndarray, ...]:
+        return self.near, self.far, self.inner, self.outer
 
     def guess(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        return self.units[near, :_WIDTH] + self.units[far, _WIDTH : 2 * _WIDTH]
+        """The vector expected after each context, and a one that meets the bias."""
+        found = np.ones((len(near), _WIDTH + 1), np.float32)
+        np.add(self.near[near], self.far[far], out=found[:, :-1])
+        return found
 
     def log_probabilities(self, near: np.ndarray, far: np.ndarray, units: np.ndarray, words: Vocabulary) -> np.ndarray:
         """Natural logarithms, normalised over all classes and over all units of the class by matrix products."""
-        found, classes = np.empty(len(units), np.float64), words.classes[units]
-
-        def add(places: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> None:
-            for at in range(0, len(places), _SCORED):
-                part = places[at : at + _SCORED]
-                scores = self.guess(near[part], far[part]) @ outputs[:, :-1].T + outputs[:, -1]
-                scores -= scores.max(1, keepdims=True)
-                own = scores[np.arange(len(part)), chosen[part]]
-                found[part] += own - np.log(np.exp(scores, out=scores).sum(1))
-
-        found[:] = 0
-        add(np.arange(len(units)), self.outputs, classes)
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(_CLASSES + 1))
-        for c in np.flatnonzero((np.diff(words.starts) > 1) & (np.diff(bounds) > 0)):
-            inside = self.units[words.starts[c] : words.starts[c + 1], 2 * _WIDTH :]
-            add(order[bounds[c] : bounds[c + 1]], inside, units - words.starts[c])
+        found = np.empty(len(units), np.float64)
+        for at in range(0, len(units), _GUESSED):
+            part = slice(at, at + _GUESSED)
+            guess, unit = self.guess(near[part], far[part]), units[part]
+            classes = words.classes[unit]
+            logs = _log_shares(guess, self.outer, classes)
+            order = np.argsort(classes, kind="stable")
+            bounds = np.searchsorted(classes[order], np.arange(_CLASSES + 1))
+            for c in np.flatnonzero((np.diff(words.starts) > 1) & (np.diff(bounds) > 0)):
+                places, first = order[bounds[c] : bounds[c + 1]], words.starts[c]
+                logs[places] += _log_shares(guess[places], self.inner[first : words.starts[c + 1]], unit[places] - first)
+            found[part] = logs
         return found
 
-    def learn(self, near: np.ndarray, far: np.ndarray, units: np.ndarray, words: Vocabulary, state: LogBilinear, draw) -> None:
-        """One adaptive gradient step for each batch, telling its classes and tokens from noise."""
+    def learn(self, near: np.ndarray, far: np.ndarray, units: np.ndarray, words: Vocabulary, seen: list[np.ndarray], draw) -> None:
+        """One adaptive gradient step for each batch, telling its classes and tokens from noise.
+
+        ``seen`` has one number for each vector of ``tables()``: the sum of its squared steps.
+        """
         noise = words.class_counts / words.class_counts.sum()
         odds = np.log(_NOISE * noise).astype(np.float32)
         for at in range(0, len(units), _BATCH):
             one, two, unit = near[at : at + _BATCH], far[at : at + _BATCH], units[at : at + _BATCH]
             true, guess = words.classes[unit], self.guess(one, two)
             false, times = np.unique(draw.choice(_CLASSES, _NOISE, p=noise), return_counts=True)
-            vectors, bias = self.outputs[:, :-1], self.outputs[:, -1]
-            right = _sigmoid(odds[true] - (guess * vectors[true]).sum(1) - bias[true])[:, None]
-            wrong = -_sigmoid(guess @ vectors[false].T + bias[false] - odds[false]) * times.astype(np.float32)
-            back = wrong @ vectors[false] + right * vectors[true]
-            rows = [(true, np.hstack([right * guess, right])), (false, np.hstack([wrong.T @ guess, wrong.sum(0)[:, None]]))]
-            _step(self.outputs, state.outputs, slice(None), *map(np.concatenate, zip(*rows)), len(unit))
+            right = _sigmoid(odds[true] - np.einsum("ij,ij->i", guess, self.outer[true]))
+            wrong = -_sigmoid(guess @ self.outer[false].T - odds[false]) * times.astype(np.float32)
+            back = wrong @ self.outer[false] + right[:, None] * self.outer[true]
+            change = np.zeros_like(self.outer)
+            change[false] = wrong.T @ guess
+            found, sums = _sums(true, right, guess)
+            change[found] += sums
+            _step(self.outer, seen[3], np.arange(_CLASSES), change / len(unit))
 
             inner = np.flatnonzero(np.diff(words.starts)[true] > 1)
-            low, high = words.sums[words.starts[true[inner]]], words.sums[words.starts[true[inner] + 1]]
-            drawn = low + draw.random((_INNER_NOISE, len(inner))) * (high - low)
-            tried = np.vstack([unit[inner], np.searchsorted(words.sums, drawn, side="right") - 1])
-            chance = np.log(_INNER_NOISE * words.counts[tried] / (high - low)).astype(np.float32)
-            own, asked = self.units[tried, 2 * _WIDTH :], guess[inner]
-            error = -_sigmoid((own[..., :-1] * asked).sum(2) + own[..., -1] - chance)
-            error[0] += 1
-            back[inner] += (error[..., None] * own[..., :-1]).sum(0)
-            change = np.concatenate([error[..., None] * asked, error[..., None]], axis=2)
-            _step(self.units, state.units, slice(2 * _WIDTH, None), tried.ravel(), change.reshape(-1, _WIDTH + 1), len(unit))
-            _step(self.units, state.units, slice(0, _WIDTH), one, back, len(unit))
-            _step(self.units, state.units, slice(_WIDTH, 2 * _WIDTH), two, back, len(unit))
+            if len(inner):
+                low, high = words.sums[words.starts[true[inner]]], words.sums[words.starts[true[inner] + 1]]
+                drawn = low + draw.random((_INNER_NOISE, len(inner))) * (high - low)
+                tried = np.vstack([unit[inner], np.searchsorted(words.sums, drawn, side="right") - 1])
+                chance = np.log(_INNER_NOISE * words.counts[tried] / (high - low)).astype(np.float32)
+                own, asked = self.inner[tried], guess[inner]
+                error = -_sigmoid(np.einsum("kij,ij->ki", own, asked) - chance)
+                error[0] += 1
+                back[inner] += np.einsum("ki,kij->ij", error, own)
+                found, sums = _sums(tried.ravel(), error.ravel(), asked)
+                _step(self.inner, seen[2], found, sums / len(unit))
+            for table, total, places in ((self.near, seen[0], one), (self.far, seen[1], two)):
+                found, sums = _sums(places, None, back[:, :-1])
+                _step(table, total, found, sums / len(unit))
+
+
+def _log_shares(guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of the chosen output's share among all outputs, for each guess."""
+    logs, ones = np.empty(len(guess), np.float32), np.ones(len(outputs), np.float32)
+    for at in range(0, len(guess), _SCORED):
+        scores = guess[at : at + _SCORED] @ outputs.T
+        np.minimum(scores, _MOST, out=scores)
+        own = scores[np.arange(len(scores)), chosen[at : at + _SCORED]]
+        logs[at : at + _SCORED] = own - np.log(np.exp(scores, out=scores) @ ones)
+    return logs
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return (1 / (1 + np.exp(-np.clip(x, -30, 30)))).astype(np.float32)
 
 
-def _step(values: np.ndarray, seen: np.ndarray, columns: slice, places: np.ndarray, rows: np.ndarray, size: int) -> None:
-    """Add the mean of the rows of each place to its values, scaled by the steps seen before."""
-    if not len(places):
-        return
+def _sums(places: np.ndarray, weights: np.ndarray | None, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places and the sum of the weighted rows of each; rows repeat when there are more places."""
     order = np.argsort(places, kind="stable")
-    found, first = np.unique(places[order], return_index=True)
-    step = np.add.reduceat(rows[order], first) / size
-    seen[found, columns] += step * step
-    values[found, columns] += 0.1 * step / np.sqrt(seen[found, columns] + 1e-8)
+    placed = places[order]
+    first = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+    chosen = rows[order % len(rows)]
+    if weights is not None:
+        chosen *= weights[order, None]
+    return placed[first], np.add.reduceat(chosen, first)
+
+
+def _step(values: np.ndarray, seen: np.ndarray, places: np.ndarray, steps: np.ndarray) -> None:
+    """Add its step to the vector of each place, scaled by the steps seen before."""
+    seen[places] += np.einsum("ij,ij->i", steps, steps) / steps.shape[1]
+    values[places] += steps * (_RATE / np.sqrt(seen[places] + 1e-8))[:, None]
 
 
 def contexts(units: np.ndarray, begins: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,7 +254,8 @@ def train(docs: DataFrame, text: str, vocabulary, rounds: int) -> LogBilinear:
     """Train on every row: each task learns from its own rows, and the mean of all goes on.
 
     A unit's mean counts a task by how often the unit occurs there. Means are formed on the
-    executors in parts, so that the driver gets one model, whatever the number of tasks.
+    executors, in parts and first over groups of tasks, so that no task reads the models of all
+    others and the driver gets one model, whatever the number of tasks.
     """
     model = LogBilinear.start(vocabulary.value)
     for turn in range(rounds):
@@ -225,47 +263,61 @@ def train(docs: DataFrame, text: str, vocabulary, rounds: int) -> LogBilinear:
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             words, draw = vocabulary.value, np.random.default_rng(turn)
-            first = shared.value or LogBilinear.start(words)
-            own = LogBilinear(first.units.copy(), first.outputs.copy())
-            state = LogBilinear(np.full_like(own.units, 1e-4), np.full_like(own.outputs, 1e-4))
+            own = LogBilinear(*[t.copy() for t in shared.value.tables()]) if turn else LogBilinear.start(words)
+            steps = [np.full(len(t), 1e-4, np.float32) for t in own.tables()]
             seen = np.zeros(len(words.counts), np.int64)
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
                     units, begins, _ = words.units_of(batch.column(0).slice(at, 500).to_pylist())
                     near, far = contexts(units, begins, words.end)
                     order = draw.permutation(len(units))
-                    own.learn(near[order], far[order], units[order], words, state, draw)
+                    own.learn(near[order], far[order], units[order], words, steps, draw)
                     seen += np.bincount(units, minlength=len(seen))
             if not seen.any():
                 return
-            yield [[_PARTS], [pickle.dumps((np.arange(_CLASSES), np.full(_CLASSES, seen.sum()), own.outputs))]]
+            group = TaskContext.get().partitionId() // _FAN_IN
+            yield [[_PARTS], [group], [pickle.dumps((np.arange(_CLASSES), np.full(_CLASSES, seen.sum()), own.outer))]]
             for part in range(_PARTS):
                 places = np.flatnonzero(seen[part::_PARTS]) * _PARTS + part
-                yield [[part], [pickle.dumps((places, seen[places], own.units[places].astype(np.float16)))]]
-
-        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            sums: dict[int, list] = {}
-            for batch in batches:
-                for part, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                    places, seen, values = pickle.loads(packed)
-                    size = _CLASSES if part == _PARTS else len(vocabulary.value.counts)
-                    total = sums.setdefault(part, [np.zeros(size), np.zeros((size if part == _PARTS else -(-size // _PARTS), values.shape[1]))])
-                    total[0][places] += seen
-                    total[1][places if part == _PARTS else places // _PARTS] += seen[:, None] * values.astype(np.float64)
-            for part, (seen, values) in sums.items():
-                places = np.flatnonzero(seen)
-                rows = values[places if part == _PARTS else places // _PARTS] / seen[places, None]
-                yield [[part], [pickle.dumps((places, rows.astype(np.float32)))]]
-
-        schema = "part int, model binary"
-        learned = emit_rows(docs, [F.col(quoted(text)).cast("binary")], schema, learn)
-        means = materialize(emit_rows(learned.repartition(_PARTS, "part"), ["part", "model"], schema, mean), "language-model")
-        for row in means.toLocalIterator():
-            places, values = pickle.loads(row.model)
-            (model.outputs if row.part == _PARTS else model.units)[places] = values
+                if not len(places):
+                    continue
+                values = np.hstack([t[places] for t in own.tables()[:3]]).astype(np.float16)
+                yield [[part], [group], [pickle.dumps((places, seen[places], values))]]
+
+        schema = "part int, group int, model binary"
+        models = emit_rows(docs, [F.col(quoted(text)).cast("binary")], schema, learn)
+        for keys in (["part", "group"], ["part"]):
+            dealt = models.repartition(*keys).sortWithinPartitions(*keys)
+            models = emit_rows(dealt, ["part", "group" if len(keys) > 1 else F.lit(0), "model"], schema, mean_models)
+        for row in materialize(models, "language-model").toLocalIterator():
+            places, _, values = pickle.loads(row.model)
+            if row.part == _PARTS:
+                model.outer[places] = values
+            else:
+                model.near[places], model.far[places], model.inner[places] = np.split(values, [_WIDTH, 2 * _WIDTH], axis=1)
     return model
 
 
+def mean_models(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The mean of the models of each part and group, which follow each other, and how often each unit was seen."""
+    rows = ((p.as_py(), g.as_py(), m) for batch in batches for p, g, m in zip(*batch.columns))
+    for (part, group), models in groupby(rows, key=lambda row: row[:2]):
+        stride = 1 if part == _PARTS else _PARTS
+        seen, sums = np.zeros(0, np.int64), np.zeros((0, 0))
+        for _, _, packed in models:
+            places, times, values = pickle.loads(packed.as_buffer())
+            at = places // stride
+            if at[-1] >= len(seen):
+                more = at[-1] + 1 - len(seen)
+                seen = np.append(seen, np.zeros(more, np.int64))
+                sums = np.vstack([sums.reshape(-1, values.shape[1]), np.zeros((more, values.shape[1]))])
+            seen[at] += times
+            sums[at] += times[:, None] * values.astype(np.float64)
+        at = np.flatnonzero(seen)
+        means = (sums[at] / seen[at, None]).astype(np.float32)
+        yield [[part], [group], [pickle.dumps((at * stride + part % _PARTS, seen[at], means))]]
+
+
 def score_texts(
     docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = 200_000, rounds: int = 1
 ) -> DataFrame:
