@@ -9,6 +9,7 @@ most frequent tokens travel to the executors, and all others are joined.
 
 from __future__ import annotations
 
+import math
 import pickle
 import zlib
 from collections import Counter
@@ -34,9 +35,9 @@ _BANDS = ((192, 192), (2_000, 32), (20_000, 96), (None, 160))
 _CLASSES = _ENDINGS + sum(n for _, n in _BANDS)
 _WIDTH = 32
 _BATCH = 4_096
-_SCORED = 1_024  # scores of so many tokens stay in the processor's cache
+_SCORED = 256  # scores of so many tokens stay in the processor's cache
 _GUESSED = 65_536  # tokens whose expected vectors are in memory at once
-_MOST = 80.0  # no score is higher, so that its power stays a number
+_MOST = 80.0  # the powers of higher scores may not be numbers
 _NOISE = 64
 _INNER_NOISE = 2
 _RATE = 0.3
@@ -180,9 +181,12 @@ class LogBilinear:
 def _log_shares(guess: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The logarithm of the chosen output's share among all outputs, for each guess."""
     logs, ones = np.empty(len(guess), np.float32), np.ones(len(outputs), np.float32)
+    space = np.empty((min(len(guess), _SCORED), len(outputs)), np.float32)
     for at in range(0, len(guess), _SCORED):
-        scores = guess[at : at + _SCORED] @ outputs.T
-        np.minimum(scores, _MOST, out=scores)
+        part = guess[at : at + _SCORED]
+        scores = np.matmul(part, outputs.T, out=space[: len(part)])
+        if scores.max() > _MOST:
+            scores -= scores.max(1, keepdims=True)
         own = scores[np.arange(len(scores)), chosen[at : at + _SCORED]]
         logs[at : at + _SCORED] = own - np.log(np.exp(scores, out=scores) @ ones)
     return logs
@@ -232,22 +236,41 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     return rows.groupBy("token").agg(F.sum("times").alias("times"))
 
 
+def most_frequent(counts: DataFrame, frequent: int) -> list[tuple[bytes, int]]:
+    """At most ``frequent`` tokens, by falling frequency.
+
+    Tokens of about equal frequency are in or out together, so that every task sends only tokens
+    that are in, and no task sends a list of its own most frequent ones.
+    """
+    level = F.floor(F.log2("times") * 64)
+    sizes = dict(counts.groupBy(level).count().collect())
+    total, least = 0, math.inf
+    for one in sorted(sizes, reverse=True):
+        total += sizes[one]
+        if total > frequent:
+            break
+        least = one
+    found = counts.where(level >= F.lit(float(least))).select("token", "times").toArrow()
+    pairs = zip(found["token"].to_pylist(), found["times"].to_pylist())
+    return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
+
+
 def build_vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
-    """The ``frequent`` most frequent tokens, whose number bounds what the executors hold."""
-    rows = counts.orderBy(F.desc("times"), "token").limit(frequent).collect()
-    tokens = [bytes(r.token) for r in rows]
+    """The vocabulary with the ``frequent`` most frequent tokens at most, which bounds what the executors hold."""
+    rows = most_frequent(counts, frequent)
+    tokens = [token for token, _ in rows]
     ending = (F.crc32(F.substring("token", -3, 3)) % _ENDINGS).cast("int").alias("ending")
     totals, distinct = np.zeros(_ENDINGS), np.zeros(_ENDINGS)
     for number, total, different in counts.groupBy(ending).agg(F.sum("times"), F.count("*")).collect():
         totals[number], distinct[number] = total, different
-    for token, row in zip(tokens, rows):
-        totals[ending_class(token)] -= row.times
+    for token, times in rows:
+        totals[ending_class(token)] -= times
         distinct[ending_class(token)] -= 1
     classes = np.append(np.arange(_ENDINGS), frequent_classes(tokens))
     order = np.argsort(classes, kind="stable")
-    times = np.append(totals + 1, [r.times for r in rows])[order]
+    sums = np.append(totals + 1, [times for _, times in rows])[order]
     number = {tokens[i - _ENDINGS]: n for n, i in enumerate(order.tolist()) if i >= _ENDINGS}
-    return Vocabulary(number, times, np.searchsorted(classes[order], np.arange(_CLASSES + 1)), np.log10(totals + distinct + 1))
+    return Vocabulary(number, sums, np.searchsorted(classes[order], np.arange(_CLASSES + 1)), np.log10(totals + distinct + 1))
 
 
 def train(docs: DataFrame, text: str, vocabulary, rounds: int) -> LogBilinear:
