@@ -92,8 +92,9 @@ def mix_sources(
     plan = leaf_budgets(leaves, paths, alpha, max_epochs, budget).withColumn("_full", F.floor(F.col("budget") / F.col("tokens")))
     plan = plan.withColumn("_rest", F.col("budget") - F.col("_full") * F.col("tokens")).drop("tokens", "budget")
     plan = materialize(plan, "mixing-budgets")
-    cuts = last_places(sizes, plan, paths, seed)
-    chosen = rows.join(plan.join(cuts, paths, "left").drop("_rest"), paths, "left")
+    # written, so that Spark knows the size of this table of leaves and sends it to the rows while it is small
+    cuts = materialize(plan.join(last_places(sizes, plan, paths, seed), paths, "left").drop("_rest"), "mixing-cuts")
+    chosen = rows.join(cuts, paths, "left")
     chosen = chosen.withColumn("_full", F.coalesce("_full", F.lit(1)))  # leaves without tokens have no budget
     place = F.xxhash64(F.lit(seed), F.col("_full"), key)
     copies = F.col("_full") + F.when(place <= F.col("_last"), 1).otherwise(0)
