@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.plans import history, trend
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table
 
 
 def small_history(spark, root):
@@ -60,3 +60,11 @@ def test_nightly_loads_neither_double_nor_lose_days(spark, sf001):
     assert once.exceptAll(repeated).isEmpty() and repeated.exceptAll(once).isEmpty()
     whole = history.daily_history(read_table(spark, small, "daily_bars")).where(F.col("date") <= F.lit(dt.date(2025, 6, 30)))
     assert once.drop("loaded_on").exceptAll(whole).isEmpty() and once.count() == whole.count()
+
+
+def test_each_model_of_a_backtest_is_fitted_once(spark):
+    bars = [("A", dt.datetime(2023 + m // 12, m % 12 + 1, 5), *[10.0 + m * 7 % 5] * 4, 100.0) for m in range(16)]
+    daily = spark.createDataFrame(bars, SCHEMAS["daily_bars"])
+    found = trend.backtest(history.daily_history(daily))
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert not found.isEmpty()

@@ -230,7 +230,7 @@ def backtest(history: DataFrame) -> DataFrame:
     # Written once: the chain reads these rows many times.
     pipe = TrendPipeline(materialize(roll_months(seen.select(name, "year_month", "open_price", "close_price", "volume")), "months-by-run"))
     split = materialize(pipe.split, "sequences-by-run")
-    models = fit_classifiers(split, balanced_weights(split))
+    models = materialize(fit_classifiers(split, balanced_weights(split)), "models-by-run")  # two joins read them
     scored = score_next(last_sequences(pipe.scaled), models.where("train_rows > 0"), AS_OF).join(models.select("symbol", "train_rows"), "symbol")
 
     following = F.lead("close_price").over(Window.partitionBy("symbol").orderBy("year_month"))
