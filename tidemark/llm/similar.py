@@ -169,6 +169,11 @@ def linked_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return rows.groupBy("leader", "x", "y").applyInArrow(compare, "a long, b long")
 
 
+def without(left: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The sets of each group but its leaders."""
+    return left.select("group", "v", "n").join(leaders.select("group", "v"), ["group", "v"], "left_anti")
+
+
 def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of all sets that are similar to another one.
 
@@ -200,7 +205,8 @@ def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     leaders = materialize(leaders_of(left, _LEADERS), "similar-leaders")
     pairs = candidates(left, leaders, percent).distinct().join(first, ["a", "b"], "left_anti")
     components = joined(linked(materialize(pairs, "similar-candidates"), sets, percent), components)
-    left = apart(left.join(leaders.select("group", "v"), ["group", "v"], "left_anti").select("group", "v", "n"))
+    left = apart(left.select("group", "v", "n"))  # most groups are whole by now
+    left = left if left.isEmpty() else apart(without(left, leaders))
     return components if left.isEmpty() else joined(linked_in_blocks(left, sets, percent), components)
 
 
