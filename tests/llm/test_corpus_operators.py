@@ -89,6 +89,25 @@ def test_languages_of_held_out_texts(docs):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_words_of_many_texts_are_looked_up_once(docs, texts, monkeypatch):
+    model, asked = language.fit_languages(docs.where("doc_id % 2 = 0")), []
+    every = [t and t.encode() for t in texts.values()]
+    alone = [model.predict(t) for t in every]
+    scores = language.LanguageModel.word_scores
+    monkeypatch.setattr(language.LanguageModel, "word_scores", lambda self, words: asked.extend(words) or scores(self, words))
+    together = model.predict_all(every)
+    assert [x[0] for x in together] == [x[0] for x in alone]
+    assert np.allclose([x[1] for x in together], [x[1] for x in alone])
+    assert sorted(asked) == sorted({w for t in every for w in language.words_of(t or b"")})
+
+
+def test_gram_counts_match_a_plain_count():
+    words = {"über": 3, "a": 2, "aaa": 5, "語𝒳": 1}
+    for n, (found, times) in enumerate(language.gram_counts(list(words), np.array(list(words.values())), 5), 1):
+        plain = Counter(g for word, count in words.items() for g in language.grams_of(word, n) * count)
+        assert dict(zip(found, times.tolist(), strict=True)) == plain
+
+
 def test_language_model_is_normalised_and_beats_frequencies(spark, docs, texts):
     training = docs.where("doc_id % 4 != 0")
     found = by_id(language_model.score_texts(docs, training))

@@ -9,10 +9,10 @@ four letters, and so on down to one.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
 _WORD = re.compile(r"[^\W\d_]+")
-_SLICE = 500
+_TEXT_BYTES = 4 << 20  # of texts whose words are scored together
+_UNSEEN = 10_000  # words whose n-grams are looked up together
 UNKNOWN = "und"
 
 
@@ -37,47 +38,85 @@ def grams_of(word: str, n: int) -> list[str]:
     return [framed[i : i + n] for i in range(len(framed) - n + 1)]
 
 
+def gram_counts(words: list[str], times: np.ndarray, longest: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The n-grams of each length up to ``longest`` in words that occur so many ``times``, with their counts.
+
+    N-grams are numbered: each one by the number of its beginning and its last letter.
+    """
+    framed = "".join(f"^{word}$" for word in words)
+    letters = np.frombuffer(framed.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    times = np.repeat(times, sizes)
+    place, number = np.arange(len(letters)), np.zeros(len(letters), np.int64)
+    for n in range(1, longest + 1):
+        fits = place + n <= ends[place]
+        place, number = place[fits], number[fits]
+        _, first, number = np.unique(number << 21 | letters[place + n - 1], return_index=True, return_inverse=True)
+        inside = slice(None)
+        if n == 1:  # the frame is no letter
+            inside = (place > 0) & (ends[place - 1] == ends[place]) & (place + 1 < ends[place])
+        counts = np.bincount(number[inside], times[place[inside]], len(first)).astype(np.int64)
+        found = np.flatnonzero(counts)
+        yield [framed[i : i + n] for i in place[first[found]].tolist()], counts[found]
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies, one column for each language; ``unseen`` is the floor of each n-gram length."""
+    """Log frequencies, one column for each language, in the rows that ``words`` and ``grams`` name."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, int]
+    grams: dict[str, int]
     longest: int
-    memo: dict[str, int] = field(default_factory=dict)
-    rows: list[np.ndarray] = field(default_factory=list)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"memo": {}, "rows": []}
-
-    def backoff(self, word: str) -> np.ndarray:
-        """The mean score of the word's n-grams, each replaced by shorter ones where it is unknown."""
-        for n in range(min(self.longest, len(word) + 2), 0, -1):
-            if known := [self.grams[g] for g in grams_of(word, n) if g in self.grams]:
-                return np.mean(known, axis=0) - (self.longest - n)
-        return np.zeros(len(self.languages), np.float32)
+    scores: np.ndarray = field(default_factory=lambda: np.empty((0, 1), np.float32))
+
+    def backoff(self, words: list[str]) -> np.ndarray:
+        """The mean score of each word's n-grams, all replaced by shorter ones where none is known."""
+        rows, sizes, shorter = [], [], []
+        for word in words:
+            known: list[int] = []
+            n = min(self.longest, len(word) + 2) + 1
+            while n > 1 and not known:
+                n -= 1
+                known = [self.grams[g] for g in grams_of(word, n) if g in self.grams]
+            rows += known
+            sizes.append(len(known))
+            shorter.append(self.longest - n if known else 0)
+        sizes, found = np.array(sizes), np.zeros((len(words), len(self.languages)), np.float32)
+        some = sizes > 0
+        if some.any():
+            sums = np.add.reduceat(self.scores[rows], (np.cumsum(sizes) - sizes)[some], axis=0)
+            found[some] = sums / sizes[some, None] - np.array(shorter)[some, None]
+        return found
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """A row for each word: its own scores, or those of its n-grams."""
+        rows = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        found, seen, unseen = np.empty((len(words), len(self.languages)), np.float32), rows >= 0, np.flatnonzero(rows < 0)
+        found[seen] = self.scores[rows[seen]]
+        for at in range(0, len(unseen), _UNSEEN):
+            part = unseen[at : at + _UNSEEN]
+            found[part] = self.backoff([words[i] for i in part.tolist()])
+        return found
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability, by the mean score of a word."""
-        words = words_of(text or b"")
-        if not any(map(str.isalpha, chain.from_iterable(words))):  # fractions and the like are no letters
-            return UNKNOWN, 0.0
-        memo = self.memo
-        if len(memo) > 300_000:  # forgets what it can score again
-            memo.clear()
-            self.rows.clear()
-        for word in set(words):
-            if word not in memo:
-                memo[word] = len(self.rows)
-                score = self.words.get(word)
-                self.rows.append(self.backoff(word) if score is None else score)
-        counts = Counter(words)
-        total = np.array(list(counts.values()), np.float64) @ np.array([self.rows[memo[w]] for w in counts], np.float64)
-        mean = total / len(words) * min(len(words), 20)
-        share = np.exp(mean - mean.max())
-        best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum())
+        return self.predict_all([text])[0]
+
+    def predict_all(self, texts: Texts) -> list[tuple[str, float]]:
+        """The prediction for each text; every distinct word of the texts is scored once."""
+        split = [words_of(text or b"") for text in texts]
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        words = pa.array(chain.from_iterable(split), pa.string()).dictionary_encode()
+        text, word = np.repeat(np.arange(len(split)), sizes), words.indices.to_numpy()
+        scores = self.word_scores(words.dictionary.to_pylist()).astype(np.float64).T
+        mean = np.array([np.bincount(text, column[word], len(split)) for column in scores]).T
+        mean = mean * (np.minimum(sizes, 20) / np.maximum(sizes, 1))[:, None]
+        share = np.exp(mean - mean.max(axis=1, keepdims=True))
+        best, share = share.argmax(axis=1).tolist(), (share.max(axis=1) / share.sum(axis=1)).tolist()
+        lettered = (any(map(str.isalpha, chain.from_iterable(words))) for words in split)  # fractions and the like are no letters
+        return [(self.languages[i], score) if some else (UNKNOWN, 0.0) for some, i, score in zip(lettered, best, share)]
 
 
 def term_counts(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
@@ -89,18 +128,14 @@ def term_counts(docs: DataFrame, text: str, lang: str, longest: int) -> DataFram
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            counts: dict[str, Counter] = defaultdict(Counter)
+            found: dict[str, list[pa.Array]] = defaultdict(list)
             for language, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[language].update(words_of(value))
-            for language, words in counts.items():
-                grams: list[Counter] = [Counter() for _ in range(longest + 1)]
-                for word, times in words.items():
-                    for n in range(1, longest + 1):
-                        for gram in grams_of(word, n):
-                            grams[n][gram] += times
-                grams[0] = words
-                for n, terms in enumerate(grams):
-                    yield [[language] * len(terms), [n] * len(terms), list(terms), list(terms.values())]
+                found[language].append(pa.array(words_of(value), pa.string()))
+            for language, texts in found.items():
+                words, times = pa.chunked_array(texts).value_counts().flatten()
+                counts = words.to_pylist(), times.to_numpy()
+                for n, (terms, times) in enumerate([counts, *gram_counts(*counts, longest)]):
+                    yield [[language] * len(terms), [n] * len(terms), terms, times]
 
     known = docs.where(F.col(quoted(lang)).isNotNull() & F.col(quoted(text)).isNotNull())
     columns = [F.col(quoted(lang)).cast("string"), F.col(quoted(text)).cast("binary")]
@@ -136,10 +171,14 @@ def fit_languages(
         floor[r.n][column[r.lang]] -= np.log(r.total)
     total = {(r.lang, r.n): r.total for r in sums}
     found: tuple[dict, dict] = ({}, {})
+    scores: list[np.ndarray] = []
     for r in frequent.toLocalIterator():
-        scores = found[r.n > 0].setdefault(r.term, floor[r.n].copy())
-        scores[column[r.lang]] = np.log(r.times / total[r.lang, r.n])
-    return LanguageModel(languages, found[0], found[1], longest)
+        row = found[r.n > 0].setdefault(r.term, len(scores))
+        if row == len(scores):
+            scores.append(floor[r.n].copy())
+        scores[row][column[r.lang]] = np.log(r.times / total[r.lang, r.n])
+    table = np.array(scores, np.float32).reshape(-1, len(languages))
+    return LanguageModel(languages, found[0], found[1], longest, table)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -154,7 +193,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: Texts) -> list:
-        return list(zip(*map(shared.value.predict, texts)))
+        found, begin, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or b"")
+            if size >= _TEXT_BYTES or end == len(texts):
+                found += shared.value.predict_all(texts[begin:end])
+                begin, size = end, 0
+        return list(zip(*found))
 
     return add_columns(docs, "lang_pred string, score double", compute, text, keep)
 
