@@ -177,7 +177,7 @@ def fit_languages(
         if row == len(scores):
             scores.append(floor[r.n].copy())
         scores[row][column[r.lang]] = np.log(r.times / total[r.lang, r.n])
-    table = np.array(scores, np.float32).reshape(-1, len(languages))
+    table = np.array(scores, np.float32).reshape(len(scores), len(languages))
     return LanguageModel(languages, found[0], found[1], longest, table)
 
 
