@@ -284,6 +284,17 @@ def test_search_skips_blocks_that_cannot_reach_the_best():
         assert [j for _, j in found] == [j for _, j in sorted(scores) if j != i][:4]
 
 
+def test_search_skips_blocks_of_other_languages():
+    # made-up words of two languages, whose texts are of the same lengths and take turns
+    draw = random.Random(5)
+    words = [[f"{lang}{i}" for i in range(60)] for lang in "ab"]
+    texts = [" ".join([words[i % 2][0]] * 20 + draw.choices(words[i % 2], k=draw.randint(20, 90))).encode() for i in range(1_600)]
+    queries = search.Queries.of((i, dict.fromkeys(search.term_counts(texts[i]), 1.0)) for i in range(40))
+    shard, best = search.Shard(list(range(len(texts))), texts, 75, queries), [[] for _ in range(40)]
+    assert shard.search(5, best) <= 0.55 * shard.blocks * len(best)
+    assert all(len(found) == 5 and all(key % 2 == i % 2 for _, key in found) for i, found in enumerate(best))
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
