@@ -145,14 +145,9 @@ def chains(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def linked_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets of each group, without making a row for each pair.
 
-    Groups with the same leader, the set that is in most groups, are taken together, so that two sets
-    are compared once and not in each group. Every task compares two blocks of bounded size and
-    returns one link for a set at most.
+    Every task compares two blocks of bounded size and returns one link for a set at most.
     """
-    often = left.groupBy("v").agg(F.count("*").alias("often"))
-    leaders = left.join(often, "v").groupBy("group").agg(F.max(F.struct("often", "v")).alias("first"))
-    led = left.join(leaders, "group").select(F.col("first.v").alias("leader"), "v", "n").distinct()
-    led = materialize(led, "similar-blocks")
+    led = materialize(merged(left).select(F.col("group").alias("leader"), "v", "n"), "similar-blocks")
     blocks = led.groupBy("leader").agg(F.ceil(F.sum(F.col("n") + 100) / _BLOCK).cast("int").alias("blocks"))
     rows = led.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("v"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -169,6 +164,17 @@ def linked_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFram
     return rows.groupBy("leader", "x", "y").applyInArrow(compare, "a long, b long")
 
 
+def merged(left: DataFrame) -> DataFrame:
+    """The groups with those of the same leader, the set that is in most groups, taken together.
+
+    Texts that share a passage are together in a group for each signature inside it. Merged, they are
+    one group, and two sets meet once and not in each group.
+    """
+    often = left.groupBy("v").agg(F.count("*").alias("often"))
+    leaders = left.join(often, "v").groupBy("group").agg(F.max(F.struct("often", "v")).alias("first"))
+    return left.join(leaders, "group").select(F.col("first.v").alias("group"), "v", "n", "component").distinct()
+
+
 def without(left: DataFrame, leaders: DataFrame) -> DataFrame:
     """The sets of each group but its leaders."""
     return left.select("group", "v", "n").join(leaders.select("group", "v"), ["group", "v"], "left_anti")
@@ -202,6 +208,7 @@ def similar_sets(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = apart(groups)
     if left.isEmpty():
         return components
+    left = materialize(merged(left), "similar-merged")
     leaders = materialize(leaders_of(left, _LEADERS), "similar-leaders")
     pairs = candidates(left, leaders, percent).distinct().join(first, ["a", "b"], "left_anti")
     components = joined(linked(materialize(pairs, "similar-candidates"), sets, percent), components)
